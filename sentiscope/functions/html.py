@@ -17,20 +17,26 @@ Parsing follows what a browser-tolerant parser shows a user:
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
-
 import sys
+from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The pandas UDFs below run on executors, which need not have this package installed:
 # pickle this module's functions by value so each task carries the code it runs.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PAGE_SCHEMA = "title string, meta string, hrefs array<string>"
+PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("title", T.StringType()),
+        T.StructField("meta", T.StringType()),
+        T.StructField("hrefs", T.ArrayType(T.StringType())),
+    ]
+)
 
 _RUNS = re.compile(r"[ \t\n\f\r]+")
 
@@ -155,7 +161,7 @@ def _articles_batch(html: pd.Series) -> pd.Series:
 
 
 _parse_udf = F.pandas_udf(_parse_batch, PAGE_SCHEMA)
-_articles_udf = F.pandas_udf(_articles_batch, "array<string>")
+_articles_udf = F.pandas_udf(_articles_batch, T.ArrayType(T.StringType()))
 
 
 def parsed_page(html: Column) -> Column:

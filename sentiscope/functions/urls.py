@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The pandas UDFs below run on executors, which need not have this package installed:
 # pickle this module's functions by value so each task carries the code it runs.
@@ -102,7 +103,7 @@ def _resolve_batch(base: pd.Series, ref: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-_resolve_udf = F.pandas_udf(_resolve_batch, "string")
+_resolve_udf = F.pandas_udf(_resolve_batch, T.StringType())
 
 
 def resolve(base: Column, ref: Column) -> Column:

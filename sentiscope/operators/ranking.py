@@ -9,8 +9,9 @@ computed without ever gathering a group:
    each a contiguous slice of the group's order;
 2. inside each partition, take the running sum per group (a window keyed by partition
    and group, so each window covers at most one partition's rows);
-3. total each (partition, group) slice -- a small table, at most one row per partition
-   plus one per group -- and prefix-sum the slices of each group in partition order;
+3. total each (partition, group) slice in the same window pass -- a small table, at most
+   one row per partition plus one per group -- and prefix-sum the slices of each group in
+   partition order;
 4. add a slice's prefix to the running sums inside it.
 """
 
@@ -31,8 +32,8 @@ def running_sum(
     """Add ``out`` = sum of ``value`` over the rows of the same ``group`` up to and
     including this one in ``order``. ``order`` must be unique within a group.
 
-    The ranged, partition-tagged input is checkpointed once, so both uses below see the
-    same partitioning even if the range bounds were sampled again.
+    The input must be deterministic (a table read, not a random draw): the ranged rows
+    are used twice, and both uses must see the same partitioning.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,17 +41,15 @@ def running_sum(
         df.withColumn("_v", value)
         .repartitionByRange(n, F.col(group), *order)
         .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
+    slice_window = Window.partitionBy("_pid", group)
     local = ranged.withColumn(
         "_local",
         F.sum("_v").over(
-            Window.partitionBy("_pid", group)
-            .orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            slice_window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
-    )
-    slices = ranged.groupBy(group, "_pid").agg(F.sum("_v").alias("_slice"))
+    ).withColumn("_slice", F.sum("_v").over(slice_window))
+    slices = local.groupBy(group, "_pid").agg(F.max("_slice").alias("_slice"))
     prefix = slices.withColumn(
         "_before",
         F.coalesce(
@@ -65,7 +64,7 @@ def running_sum(
     return (
         local.join(prefix, [group, "_pid"])
         .withColumn(out, F.col("_before") + F.col("_local"))
-        .drop("_v", "_pid", "_local", "_before")
+        .drop("_v", "_pid", "_local", "_slice", "_before")
     )
 
 

@@ -168,3 +168,107 @@ def export_json(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'export_json')}/page_index"
     files.export_json(page_index(spark, tables).select("url", "title", "meta", "urls", "indexed_at"), path)
     return files.scan_json(spark, path, INDEX_SCHEMA)
+
+
+# Reference SQL (DuckDB) stating what the fetch-log and URL jobs above return, over the
+# tables registered as views under their own names; the tests compare each job with it.
+
+_ABS_SQL = r"'(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)(.*)$'"
+
+
+def canonical_url_sql(u: str) -> str:
+    """DuckDB expression of the compared URL form of column ``u``."""
+    scheme = f"lower(regexp_extract({u}, {_ABS_SQL}, 1))"
+    auth = f"regexp_extract({u}, {_ABS_SQL}, 2)"
+    rest = f"regexp_extract({u}, {_ABS_SQL}, 3)"
+    userinfo = f"regexp_extract({auth}, '^(.*@)', 1)"
+    hostport = f"regexp_replace({auth}, '^.*@', '')"
+    host = rf"regexp_extract({hostport}, '^(\[[^\]]*\]|[^:]*)', 1)"
+    port = rf"regexp_extract({hostport}, '^(?:\[[^\]]*\]|[^:]*)(.*)$', 1)"
+    port_kept = (
+        f"(CASE WHEN ({scheme} = 'http' AND {port} = ':80') OR ({scheme} = 'https' AND {port} = ':443') "
+        f"THEN '' ELSE {port} END)"
+    )
+    return (
+        f"(CASE WHEN regexp_matches({u}, {_ABS_SQL}) "
+        f"THEN {scheme} || '://' || {userinfo} || lower({host}) || {port_kept} || {rest} ELSE {u} END)"
+    )
+
+
+def url_host_sql(u: str) -> str:
+    """DuckDB expression of the host of ``u`` as written ('' without authority, null when
+    there is no scheme)."""
+    auth = f"regexp_extract({u}, {_ABS_SQL}, 2)"
+    hostport = f"regexp_replace({auth}, '^.*@', '')"
+    host = rf"regexp_extract({hostport}, '^(\[[^\]]*\]|[^:]*)', 1)"
+    return (
+        f"(CASE WHEN regexp_matches({u}, {_ABS_SQL}) THEN {host} "
+        f"WHEN regexp_matches({u}, '^[A-Za-z][A-Za-z0-9+.\\-]*:') THEN '' END)"
+    )
+
+
+_ATTEMPTS_SQL = "(SELECT DISTINCT attempt_id, url, ok, error, attempted_at FROM fetch_attempts)"
+
+ATTEMPT_COUNTS_SQL = f"""
+SELECT url, count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE ok)::BIGINT AS n_ok,
+       count(*) FILTER (WHERE NOT ok)::BIGINT AS n_failed,
+       min(attempted_at) AS first_at, max(attempted_at) AS last_at
+FROM {_ATTEMPTS_SQL} GROUP BY url
+"""
+
+RETRY_STATUS_SQL = f"""
+SELECT url, count(*)::BIGINT AS attempts,
+       CASE WHEN count(*) FILTER (WHERE ok) > 0 THEN 'indexed'
+            WHEN count(*) < 2 THEN 'retry' ELSE 'failed' END AS status
+FROM {_ATTEMPTS_SQL} GROUP BY url
+"""
+
+PENDING_URLS_SQL = f"""
+SELECT url, count(*)::BIGINT AS attempts,
+       first(error ORDER BY attempted_at DESC, attempt_id DESC) AS last_error
+FROM {_ATTEMPTS_SQL} GROUP BY url
+HAVING count(*) FILTER (WHERE ok) = 0 AND count(*) < 2
+"""
+
+HOST_QUEUE_SIZES_SQL = f"""
+WITH a AS (SELECT DISTINCT attempt_id, {canonical_url_sql('url')} AS url_c FROM fetch_attempts),
+h AS (SELECT attempt_id, url_c, lower({url_host_sql('url_c')}) AS host FROM a)
+SELECT host, count(DISTINCT url_c)::BIGINT AS n_urls, count(DISTINCT attempt_id)::BIGINT AS n_attempts
+FROM h WHERE host IS NOT NULL AND host <> '' GROUP BY host
+"""
+
+LATEST_FETCH_PER_URL_SQL = f"""
+WITH s AS (SELECT {canonical_url_sql('url')} AS url_c, * FROM page_snapshot)
+SELECT url_c AS url,
+       arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id,
+       arg_max(status, (fetched_at, fetch_id)) AS status,
+       arg_max(content_type, (fetched_at, fetch_id)) AS content_type,
+       max(fetched_at) AS fetched_at,
+       count(*)::BIGINT AS n_versions
+FROM s GROUP BY url_c
+"""
+
+URL_HOST_SQL = f"""
+SELECT url, {url_host_sql('url')} AS host
+FROM (SELECT url FROM page_snapshot UNION SELECT url FROM crawl_seeds)
+"""
+
+HOST_FETCH_PLAN_SQL = f"""
+WITH q AS (SELECT {canonical_url_sql('url')} AS url, min(fetch_id) AS seq FROM page_snapshot GROUP BY 1),
+h AS (SELECT lower({url_host_sql('url')}) AS host, url, seq FROM q)
+SELECT host, url, seq,
+       ((row_number() OVER (PARTITION BY host ORDER BY seq DESC) - 1) * 1000)::BIGINT AS offset_ms
+FROM h WHERE host IS NOT NULL AND host <> ''
+"""
+
+ROUTE_CONTENT_TYPE_SQL = """
+SELECT fetch_id,
+       CASE WHEN starts_with(content_type, 'text/html') THEN 'html' ELSE 'other' END AS route,
+       CASE WHEN coalesce(starts_with(content_type, 'text/html'), false) THEN NULL ELSE url END AS title,
+       CASE WHEN coalesce(starts_with(content_type, 'text/html'), false) THEN NULL
+            ELSE coalesce(content_type, '') END AS meta
+FROM page_snapshot WHERE status = 200
+"""
+
+EXPORT_JSON_SQL = "SELECT url, title, meta, urls, indexed_at FROM page_index"
