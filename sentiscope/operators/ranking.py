@@ -32,8 +32,9 @@ def running_sum(
     """Add ``out`` = sum of ``value`` over the rows of the same ``group`` up to and
     including this one in ``order``. ``order`` must be unique within a group.
 
-    The input must be deterministic (a table read, not a random draw): the ranged rows
-    are used twice, and both uses must see the same partitioning.
+    The per-slice sums are checkpointed (to the session's checkpoint folder) before they
+    are used twice, so both uses see one and the same assignment of rows to partitions;
+    range bounds are sampled and a second evaluation could draw different ones.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -48,7 +49,7 @@ def running_sum(
         F.sum("_v").over(
             slice_window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
-    ).withColumn("_slice", F.sum("_v").over(slice_window))
+    ).withColumn("_slice", F.sum("_v").over(slice_window)).checkpoint(eager=True)
     slices = local.groupBy(group, "_pid").agg(F.max("_slice").alias("_slice"))
     prefix = slices.withColumn(
         "_before",
