@@ -160,8 +160,12 @@ def _articles_batch(html: pd.Series) -> pd.Series:
     return pd.Series([None if doc is None else page_articles(doc) for doc in html], dtype=object)
 
 
-_parse_udf = F.pandas_udf(_parse_batch, PAGE_SCHEMA)
-_articles_udf = F.pandas_udf(_articles_batch, T.ArrayType(T.StringType()))
+# Declared non-deterministic only so that the optimizer never copies a parse into a pushed
+# down filter (for example the ``size(hrefs) > 0`` it infers from an explode): each page is
+# parsed exactly once per plan. Parsing itself is deterministic, so recomputing a lost
+# partition gives the same rows.
+_parse_udf = F.pandas_udf(_parse_batch, PAGE_SCHEMA).asNondeterministic()
+_articles_udf = F.pandas_udf(_articles_batch, T.ArrayType(T.StringType())).asNondeterministic()
 
 
 def parsed_page(html: Column) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java-regex white space, the set the tokenizer cuts at: space, tab, LF, VT, FF, CR.
-# A non-breaking space is not white space here.
+# White space, the set the tokenizer cuts at: space, tab, LF, VT, FF, CR. A non-breaking
+# space is not white space here.
+WHITE_SPACE = " \t\n\x0b\f\r"
 _WS = r"[ \t\n\x0B\f\r]"
 
 # A finite decimal number: optional sign, digits with optional fraction, optional exponent.
@@ -57,11 +58,8 @@ def tokens(text: Column) -> Column:
     gives ``['']`` and ``'  '`` gives ``[]``. This is the rule of MLlib's ``Tokenizer``,
     written as built-in expressions so it stays in generated code.
     """
-    low = F.lower(text)
-    stripped = F.regexp_replace(low, f"{_WS}+$", "")
+    stripped = F.rtrim(F.lower(text), F.lit(WHITE_SPACE))
     return (
-        F.when(text.isNull(), F.lit(None))
-        .when(low == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
+        F.when((stripped == "") & (text != ""), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, _WS, -1))
     )

@@ -79,8 +79,9 @@ def page_titles(snapshot: DataFrame) -> DataFrame:
 
 
 def page_descriptions(snapshot: DataFrame) -> DataFrame:
+    # An HTML response stored without a body has no description either: ''.
     return with_parse(html_pages(snapshot).select("fetch_id", "content_type", "html")).select(
-        "fetch_id", F.col("_p.meta").alias("meta")
+        "fetch_id", F.coalesce(F.col("_p.meta"), F.lit("")).alias("meta")
     )
 
 
@@ -144,7 +145,8 @@ def link_graph(content: DataFrame) -> DataFrame:
     """Distinct (src, dst) edges from pages with content, both in compared form."""
     return (
         content.filter(F.col("error").isNull())
-        .select(F.col("url").alias("src"), F.explode("urls").alias("dst"))
+        .select(F.col("url").alias("src"), F.explode_outer("urls").alias("dst"))
+        .filter(F.col("dst").isNotNull())
         .select("src", canonical_url(F.col("dst")).alias("dst"))
         .distinct()
     )

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 VOCAB_SIZE = 262_144
 
 
+def explode_terms(words: str = "words"):
+    """One row per token as column ``term`` (null for a document without tokens; callers
+    drop it). ``explode_outer`` is used on purpose: a plain ``explode`` makes the optimizer
+    add a ``size(words) > 0`` filter below the tokenizing projection, which tokenizes every
+    text twice."""
+    return F.explode_outer(words).alias("term")
+
+
 def term_frequencies(docs: DataFrame, words: str = "words") -> DataFrame:
     """(term, tf) over all documents; combined per partition before the shuffle, so a
     very common term costs one row per partition, not one per occurrence."""
-    return docs.select(F.explode(words).alias("term")).groupBy("term").agg(
+    return docs.select(explode_terms(words)).filter(F.col("term").isNotNull()).groupBy("term").agg(
         F.count(F.lit(1)).alias("tf")
     )
 
@@ -46,7 +54,7 @@ def count_vectors(docs: DataFrame, vocab: DataFrame, key: str = "item_id", words
 
     The vocabulary side is bounded by the vocabulary size, so it is broadcast.
     """
-    counts = docs.select(key, F.explode(words).alias("term")).groupBy(key, "term").agg(
+    counts = docs.select(key, explode_terms(words)).filter(F.col("term").isNotNull()).groupBy(key, "term").agg(
         F.count(F.lit(1)).alias("tf")
     )
     return counts.join(F.broadcast(vocab.select("term")), "term", "left_semi").select(

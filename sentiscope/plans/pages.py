@@ -272,3 +272,152 @@ FROM page_snapshot WHERE status = 200
 """
 
 EXPORT_JSON_SQL = "SELECT url, title, meta, urls, indexed_at FROM page_index"
+
+
+# Reference SQL for the page-extraction jobs. Regular expressions state the parse the jobs
+# do: comments hold nothing, script and style text is dropped, attribute and tag names
+# ignore case, the first of a repeated attribute wins.
+
+def _unescape_sql(x: str) -> str:
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"), ("&nbsp;", " ")):
+        x = f"replace({x}, '{ent}', '{ch}')"
+    return f"replace({x}, '&amp;', '&')"
+
+
+def _collapse_sql(x: str) -> str:
+    return rf"trim(regexp_replace({x}, '[ \t\n\f\r]+', ' ', 'g'), ' ')"
+
+
+_CLEAN_HTML_SQL = (
+    r"regexp_replace(regexp_replace(regexp_replace(coalesce(html, ''), '<!--[\s\S]*?-->', '', 'g'), "
+    r"'(?i)<script\b[^>]*>[\s\S]*?</script\s*>', ' ', 'g'), "
+    r"'(?i)<style\b[^>]*>[\s\S]*?</style\s*>', ' ', 'g')"
+)
+
+_HTML_ROWS_SQL = f"""
+html_rows AS (
+  SELECT fetch_id, url, fetched_at, {_CLEAN_HTML_SQL} AS c
+  FROM page_snapshot WHERE status = 200 AND starts_with(content_type, 'text/html'))
+"""
+
+_TITLE_SQL = (
+    r"CASE WHEN regexp_matches(c, '(?i)<title\b') THEN "
+    + _collapse_sql(_unescape_sql(r"regexp_extract(c, '(?i)<title\b[^>]*>([\s\S]*?)(</title\s*>|$)', 1)"))
+    + " END"
+)
+
+_META_TAG_SQL = (
+    r"list_filter(regexp_extract_all(c, '(?i)<meta\b[^>]*>'), "
+    r"""lambda t: regexp_extract(t, '(?i)\sname\s*=\s*"([^"]*)"', 1) = 'description')[1]"""
+)
+_META_SQL = (
+    "coalesce("
+    + _unescape_sql(rf"""regexp_extract({_META_TAG_SQL}, '(?i)\scontent\s*=\s*"([^"]*)"', 1)""")
+    + ", '')"
+)
+
+_HREFS_SQL = (
+    r"list_transform(regexp_extract_all(c, '(?i)<a(\s[^>]*)?/?>'), "
+    + "lambda t: "
+    + _unescape_sql(r"""regexp_extract(t, '(?i)\shref\s*=\s*"([^"]*)"', 1)""")
+    + ")"
+)
+
+_ARTICLES_SQL = (
+    r"list_transform(regexp_extract_all(c, '(?i)<article\b[^>]*>([\s\S]*?)</article\s*>', 1), "
+    + "lambda t: "
+    + _collapse_sql(_unescape_sql(r"regexp_replace(t, '<[^>]*>', ' ', 'g')"))
+    + ")"
+)
+
+VALID_LINK_SQL = (
+    r"'^(?:[Hh][Tt][Tt][Pp][Ss]?|[Ff][Tt][Pp])://"
+    r"(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}"
+    r"|(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})(?::[0-9]+)?(?:[/?#][^ \t\n\x0B\f\r]*)?\z'"
+)
+
+PAGE_TITLE_SQL = f"WITH {_HTML_ROWS_SQL} SELECT fetch_id, {_TITLE_SQL} AS title FROM html_rows"
+
+PAGE_DESCRIPTION_SQL = f"WITH {_HTML_ROWS_SQL} SELECT fetch_id, {_META_SQL} AS meta FROM html_rows"
+
+_LINKS_CTE_SQL = f"""
+{_HTML_ROWS_SQL},
+hrefs AS (SELECT fetch_id, url, {_HREFS_SQL} AS h FROM html_rows),
+links AS (SELECT fetch_id, url, (generate_subscripts(h, 1) - 1)::INTEGER AS pos, unnest(h) AS dst FROM hrefs)
+"""
+
+PAGE_LINKS_SQL = f"WITH {_LINKS_CTE_SQL} SELECT fetch_id, pos, dst FROM links"
+
+FILTER_VALID_LINKS_SQL = (
+    f"WITH {_LINKS_CTE_SQL} SELECT fetch_id, pos, dst FROM links WHERE regexp_matches(dst, {VALID_LINK_SQL})"
+)
+
+FILTER_HAS_HOST_SQL = f"""
+WITH {_LINKS_CTE_SQL}
+SELECT fetch_id, pos, dst, {url_host_sql('dst')} AS host FROM links
+WHERE {url_host_sql('dst')} IS NOT NULL AND {url_host_sql('dst')} <> ''
+"""
+
+EXTRACT_REVIEW_TEXT_SQL = f"""
+WITH {_HTML_ROWS_SQL},
+arts AS (SELECT fetch_id, url, {_ARTICLES_SQL} AS a FROM html_rows)
+SELECT fetch_id, url, (generate_subscripts(a, 1) - 1)::INTEGER AS pos, unnest(a) AS text FROM arts
+"""
+
+_CONTENT_CTE_SQL = f"""
+ok_rows AS (
+  SELECT fetch_id, url, content_type, fetched_at, {_CLEAN_HTML_SQL} AS c,
+         coalesce(starts_with(content_type, 'text/html'), false) AS is_html
+  FROM page_snapshot WHERE status = 200),
+records AS (
+  SELECT fetch_id, url, fetched_at,
+         CASE WHEN NOT is_html THEN url WHEN {_TITLE_SQL} IS NOT NULL THEN {_TITLE_SQL} END AS title,
+         CASE WHEN NOT is_html THEN coalesce(content_type, '')
+              WHEN {_TITLE_SQL} IS NOT NULL THEN {_META_SQL} END AS meta,
+         CASE WHEN NOT is_html THEN []::VARCHAR[]
+              WHEN {_TITLE_SQL} IS NOT NULL
+              THEN list_filter({_HREFS_SQL}, lambda u: regexp_matches(u, {VALID_LINK_SQL})) END AS urls,
+         CASE WHEN is_html AND {_TITLE_SQL} IS NULL THEN 'no_title' END AS error
+  FROM ok_rows)
+"""
+
+EXTRACT_PAGES_SQL = f"WITH {_CONTENT_CTE_SQL} SELECT fetch_id, url, title, meta, urls, error FROM records"
+
+_CURRENT_CTE_SQL = f"""
+{_CONTENT_CTE_SQL},
+current AS (
+  SELECT {canonical_url_sql('url')} AS url_c, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id
+  FROM page_snapshot WHERE status = 200 GROUP BY 1),
+content AS (SELECT cur.url_c AS url, r.* EXCLUDE (url) FROM current cur JOIN records r USING (fetch_id)),
+edges AS (
+  SELECT DISTINCT url AS src, {canonical_url_sql('u')} AS dst
+  FROM (SELECT url, unnest(urls) AS u FROM content WHERE error IS NULL))
+"""
+
+DISTINCT_LINKS_SQL = f"WITH {_CURRENT_CTE_SQL} SELECT src, dst FROM edges"
+
+UNSEEN_LINKS_SQL = f"""
+WITH {_CURRENT_CTE_SQL},
+seen AS (SELECT {canonical_url_sql('url')} AS u FROM (SELECT url FROM page_index UNION ALL SELECT url FROM fetch_attempts))
+SELECT dst AS url, count(*)::BIGINT AS n_pages FROM edges WHERE dst NOT IN (SELECT u FROM seen) GROUP BY dst
+"""
+
+BUILD_PAGE_INDEX_SQL = f"""
+WITH {_CONTENT_CTE_SQL}
+SELECT {canonical_url_sql('url')} AS url,
+       arg_max(title, (fetched_at, fetch_id)) AS title, arg_max(meta, (fetched_at, fetch_id)) AS meta,
+       arg_max(urls, (fetched_at, fetch_id)) AS urls, max(fetched_at) AS indexed_at
+FROM records WHERE error IS NULL GROUP BY 1
+"""
+
+FETCH_PAGES_SQL = f"""
+WITH urls AS (
+  SELECT DISTINCT {canonical_url_sql('u')} AS url
+  FROM (SELECT url AS u FROM page_index UNION ALL SELECT unnest(urls) AS u FROM page_index)),
+latest AS (
+  SELECT {canonical_url_sql('url')} AS url_c, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id,
+         arg_max(content_type, (fetched_at, fetch_id)) AS content_type, max(fetched_at) AS fetched_at
+  FROM page_snapshot WHERE status = 200 GROUP BY 1)
+SELECT u.url, l.fetch_id IS NOT NULL AS ok, l.fetch_id, l.content_type, l.fetched_at
+FROM urls u LEFT JOIN latest l ON l.url_c = u.url
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentiscope.config import new_run_dir
 from sentiscope.functions.text import tokens
 from sentiscope.operators import bayes, reviews, vocabulary
+from sentiscope.operators.layout import spread
 from sentiscope.sources.tables import read_table
 
 EMOJI_POSITIVE = "\U0001F642"  # slightly smiling face
@@ -81,7 +82,9 @@ def train_test_split(spark: SparkSession, tables: str, seed: int = 42) -> DataFr
 
 def training_docs(spark: SparkSession, tables: str) -> DataFrame:
     """All valid labelled rows as (label, words), repeats included."""
-    return valid_labeled(spark, tables).select("label", tokens(F.col("text")).alias("words"))
+    return spread(valid_labeled(spark, tables).select("label", "text")).select(
+        "label", tokens(F.col("text")).alias("words")
+    )
 
 
 def scoring_docs(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,6 +98,7 @@ def scoring_docs(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+
 def fit_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     return vocabulary.fit_vocabulary(training_docs(spark, tables))
 
