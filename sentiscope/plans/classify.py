@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sentiscope.config import new_run_dir
 from sentiscope.functions.text import tokens
 from sentiscope.operators import bayes, models, pages
+from sentiscope.operators import report as report_ops
 from sentiscope.operators.reviews import split_valid
 from sentiscope.plans import reviews as review_jobs
 from sentiscope.sources import files
@@ -74,13 +75,17 @@ def compare_classifiers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Report tables behind the charts, in long form (metric, subject, value); one temp
-    view per metric (``report_accuracy``, ``report_seconds``, ``report_avg_text_length``)
-    holds its (value, subject) rows for SQL."""
+    """Report tables behind the charts, in long form (metric, subject, value).
+
+    Accuracy (as a percentage) and whole seconds per model come from one
+    ``compare_classifiers`` run; mean text length per class is exact. Each metric is also
+    registered as a temporary view of (value, subject) -- ``report_accuracy``,
+    ``report_seconds`` and ``report_avg_text_length`` -- for SQL and charts.
+    """
     _, reports = models.compare_models(review_jobs.labeled(spark, tables))
     rows = [("accuracy", r.model, None if r.accuracy is None else 100.0 * r.accuracy) for r in reports]
     rows += [("seconds", r.model, float(r.seconds)) for r in reports]
-    perf = spark.createDataFrame(rows, "metric string, subject string, value double")
+    perf = report_ops.literal_table(spark, rows, "metric string, subject string, value double")
     lengths = review_jobs.avg_length_by_label(spark, tables).select(
         F.lit("avg_text_length").alias("metric"),
         F.when(F.col("label") == 1.0, F.lit("positive")).otherwise(F.lit("negative")).alias("subject"),
@@ -88,8 +93,8 @@ def model_report(spark: SparkSession, tables: str) -> DataFrame:
     )
     report = perf.unionByName(lengths)
     for metric in ("accuracy", "seconds", "avg_text_length"):
-        report.filter(F.col("metric") == metric).select("value", "subject").createOrReplaceTempView(
-            f"report_{metric}"
+        report_ops.sql_over_view(
+            report.filter(F.col("metric") == metric).select("value", "subject"), f"report_{metric}"
         )
     return report
 

@@ -364,7 +364,7 @@ arts AS (SELECT fetch_id, url, {_ARTICLES_SQL} AS a FROM html_rows)
 SELECT fetch_id, url, (generate_subscripts(a, 1) - 1)::INTEGER AS pos, unnest(a) AS text FROM arts
 """
 
-_CONTENT_CTE_SQL = f"""
+CONTENT_CTE_SQL = f"""
 ok_rows AS (
   SELECT fetch_id, url, content_type, fetched_at, {_CLEAN_HTML_SQL} AS c,
          coalesce(starts_with(content_type, 'text/html'), false) AS is_html
@@ -381,10 +381,10 @@ records AS (
   FROM ok_rows)
 """
 
-EXTRACT_PAGES_SQL = f"WITH {_CONTENT_CTE_SQL} SELECT fetch_id, url, title, meta, urls, error FROM records"
+EXTRACT_PAGES_SQL = f"WITH {CONTENT_CTE_SQL} SELECT fetch_id, url, title, meta, urls, error FROM records"
 
-_CURRENT_CTE_SQL = f"""
-{_CONTENT_CTE_SQL},
+CURRENT_CONTENT_CTE_SQL = f"""
+{CONTENT_CTE_SQL},
 current AS (
   SELECT {canonical_url_sql('url')} AS url_c, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id
   FROM page_snapshot WHERE status = 200 GROUP BY 1),
@@ -394,16 +394,16 @@ edges AS (
   FROM (SELECT url, unnest(urls) AS u FROM content WHERE error IS NULL))
 """
 
-DISTINCT_LINKS_SQL = f"WITH {_CURRENT_CTE_SQL} SELECT src, dst FROM edges"
+DISTINCT_LINKS_SQL = f"WITH {CURRENT_CONTENT_CTE_SQL} SELECT src, dst FROM edges"
 
 UNSEEN_LINKS_SQL = f"""
-WITH {_CURRENT_CTE_SQL},
+WITH {CURRENT_CONTENT_CTE_SQL},
 seen AS (SELECT {canonical_url_sql('url')} AS u FROM (SELECT url FROM page_index UNION ALL SELECT url FROM fetch_attempts))
 SELECT dst AS url, count(*)::BIGINT AS n_pages FROM edges WHERE dst NOT IN (SELECT u FROM seen) GROUP BY dst
 """
 
 BUILD_PAGE_INDEX_SQL = f"""
-WITH {_CONTENT_CTE_SQL}
+WITH {CONTENT_CTE_SQL}
 SELECT {canonical_url_sql('url')} AS url,
        arg_max(title, (fetched_at, fetch_id)) AS title, arg_max(meta, (fetched_at, fetch_id)) AS meta,
        arg_max(urls, (fetched_at, fetch_id)) AS urls, max(fetched_at) AS indexed_at
@@ -421,3 +421,4 @@ latest AS (
 SELECT u.url, l.fetch_id IS NOT NULL AS ok, l.fetch_id, l.content_type, l.fetched_at
 FROM urls u LEFT JOIN latest l ON l.url_c = u.url
 """
+
