@@ -20,17 +20,20 @@ def distinct_attempts(log: DataFrame) -> DataFrame:
 
 
 def attempt_counts(log: DataFrame) -> DataFrame:
-    """Per URL as stored: attempts, successes, failures, first and last attempt time."""
-    return (
-        distinct_attempts(log.select("attempt_id", "url", "ok", "attempted_at"))
-        .groupBy("url")
-        .agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.count_if(F.col("ok")).alias("n_ok"),
-            F.count_if(~F.col("ok")).alias("n_failed"),
-            F.min("attempted_at").alias("first_at"),
-            F.max("attempted_at").alias("last_at"),
-        )
+    """Per URL as stored: attempts, successes, failures, first and last attempt time.
+
+    Copies of a line are folded per (url, attempt id) with fixed-width aggregates, then
+    counted per URL; both steps combine rows inside partitions before shuffling.
+    """
+    per_attempt = log.groupBy("url", "attempt_id").agg(
+        F.bool_or("ok").alias("ok"), F.min("attempted_at").alias("attempted_at")
+    )
+    return per_attempt.groupBy("url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("ok")).alias("n_ok"),
+        F.count_if(~F.col("ok")).alias("n_failed"),
+        F.min("attempted_at").alias("first_at"),
+        F.max("attempted_at").alias("last_at"),
     )
 
 
@@ -45,10 +48,9 @@ def status_of(attempts, n_ok, max_attempts: int = 2):
 
 
 def retry_status(log: DataFrame, max_attempts: int = 2) -> DataFrame:
-    counts = (
-        distinct_attempts(log.select("attempt_id", "url", "ok"))
-        .groupBy("url")
-        .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("ok")).alias("n_ok"))
+    per_attempt = log.groupBy("url", "attempt_id").agg(F.bool_or("ok").alias("ok"))
+    counts = per_attempt.groupBy("url").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("ok")).alias("n_ok")
     )
     return counts.select(
         "url", "attempts", status_of(F.col("attempts"), F.col("n_ok"), max_attempts).alias("status")

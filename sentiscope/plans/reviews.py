@@ -87,18 +87,17 @@ def training_docs(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def scoring_docs(spark: SparkSession, tables: str) -> DataFrame:
-    """New reviews with text, one row per item id, as (item_id, words)."""
+def scoring_docs(spark: SparkSession, tables: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """New reviews with text, one row per item id, as (item_id, *carry, words)."""
     return (
         new(spark, tables)
         .filter(F.col("text").isNotNull())
-        .select("item_id", "text")
+        .select("item_id", *carry, "text")
         .dropDuplicates(["item_id"])
-        .select("item_id", tokens(F.col("text")).alias("words"))
+        .select("item_id", *carry, tokens(F.col("text")).alias("words"))
     )
 
 
-
 def fit_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     return vocabulary.fit_vocabulary(training_docs(spark, tables))
 
@@ -142,16 +141,10 @@ def sentiment_by_product(spark: SparkSession, tables: str) -> DataFrame:
     Grouped with partial aggregation, so the hot product is summed from per-partition
     counts rather than gathered.
     """
-    scored = naive_bayes_score_new_reviews(spark, tables)
-    products = (
-        new(spark, tables)
-        .filter(F.col("text").isNotNull())
-        .select("item_id", "product_url")
-        .dropDuplicates(["item_id"])
-    )
+    docs = scoring_docs(spark, tables, carry=("product_url",))
+    scored = bayes.naive_bayes_score(docs, _bayes_params(spark, tables), carry=("product_url",))
     per = (
-        scored.join(products, "item_id")
-        .filter(F.col("product_url").isNotNull())
+        scored.filter(F.col("product_url").isNotNull())
         .groupBy("product_url")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),
