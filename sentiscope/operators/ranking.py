@@ -2,17 +2,18 @@
 
 ``Window.partitionBy(g).orderBy(o)`` sends every row of a group to one task. When one
 group holds a large share of the rows (one host holding a tenth of all URLs, one seed
-crawl finding most new links), that task becomes the job's tail. The running sum here is
-computed without ever gathering a group:
+crawl finding most new links, one review copied many times), that task becomes the job's
+tail. The running sum here is computed without ever gathering a group:
 
-1. range-partition the rows on ``(group, order)``, so a hot group spans many partitions,
-   each a contiguous slice of the group's order;
+1. range-partition the rows on ``(group, order)`` -- plus a seeded random tie-breaker when
+   the order does not separate rows -- so a hot group spans many partitions, each holding
+   a contiguous slice of the group's order;
 2. inside each partition, take the running sum per group (a window keyed by partition
    and group, so each window covers at most one partition's rows);
-3. total each (partition, group) slice in the same window pass -- a small table, at most
-   one row per partition plus one per group -- and prefix-sum the slices of each group in
-   partition order;
-4. add a slice's prefix to the running sums inside it.
+3. only a group that crosses a partition boundary needs the sums of its earlier slices:
+   there are at most two such groups per partition (the partition's first and last), so
+   their slice totals form a table bounded by twice the partition count, which is
+   prefix-summed and broadcast back.
 """
 
 from __future__ import annotations
@@ -28,44 +29,57 @@ def running_sum(
     value: Column,
     out: str,
     partitions: int | None = None,
+    tie_break_seed: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the same ``group`` up to and
-    including this one in ``order``. ``order`` must be unique within a group.
+    including this one in ``order``.
 
-    The per-slice sums are checkpointed (to the session's checkpoint folder) before they
-    are used twice, so both uses see one and the same assignment of rows to partitions;
-    range bounds are sampled and a second evaluation could draw different ones.
+    ``order`` should be unique within a group. When it is not -- identical copies of a row
+    -- pass ``tie_break_seed``: tied rows are then ordered by a seeded random number, so a
+    group of copies is still split across partitions and each copy gets its own position;
+    which copy gets which position is arbitrary, and copies are indistinguishable.
+
+    The partition-tagged sums are checkpointed (to the session's checkpoint folder) before
+    they are read again, so every read sees one and the same assignment of rows to
+    partitions; range bounds are sampled, and a second evaluation could draw new ones.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.withColumn("_v", value)
-        .repartitionByRange(n, F.col(group), *order)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    slice_window = Window.partitionBy("_pid", group)
+    keyed = df.withColumn("_v", value)
+    keys = [F.col(group), *order]
+    if tie_break_seed is not None:
+        keyed = keyed.withColumn("_tie", F.rand(tie_break_seed))
+        keys.append(F.col("_tie"))
+    ranged = keyed.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
         "_local",
         F.sum("_v").over(
-            slice_window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            Window.partitionBy("_pid", group)
+            .orderBy(*keys[1:])
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
-    ).withColumn("_slice", F.sum("_v").over(slice_window)).checkpoint(eager=True)
-    slices = local.groupBy(group, "_pid").agg(F.max("_slice").alias("_slice"))
+    ).checkpoint(eager=True)
+    # Only the first and last group of each partition can continue in another partition.
+    ends = local.groupBy("_pid").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+    edge_groups = ends.select(F.explode(F.array("_first", "_last")).alias(group)).distinct()
+    slices = (
+        local.join(F.broadcast(edge_groups), group, "left_semi")
+        .groupBy(group, "_pid")
+        .agg(F.sum("_v").alias("_slice"))
+    )
     prefix = slices.withColumn(
         "_before",
         F.coalesce(
             F.sum("_slice").over(
-                Window.partitionBy(group)
-                .orderBy("_pid")
-                .rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
     ).select(group, "_pid", "_before")
     return (
-        local.join(prefix, [group, "_pid"])
-        .withColumn(out, F.col("_before") + F.col("_local"))
-        .drop("_v", "_pid", "_local", "_slice", "_before")
+        local.join(F.broadcast(prefix), [group, "_pid"], "left")
+        .withColumn(out, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local"))
+        .drop("_v", "_pid", "_local", "_before", "_tie")
     )
 
 
@@ -74,3 +88,10 @@ def rank_within(
 ) -> DataFrame:
     """1-based position of each row within its group in ``order`` (unique order keys)."""
     return running_sum(df, group, order, F.lit(1).cast("long"), out, partitions)
+
+
+def copy_index(df: DataFrame, group: str, out: str, seed: int = 0, partitions: int | None = None) -> DataFrame:
+    """Number the rows of each group 1..k, where the rows of a group are identical copies
+    (so which copy gets which number does not matter), without gathering a group into one
+    task."""
+    return running_sum(df, group, [], F.lit(1).cast("long"), out, partitions, tie_break_seed=seed)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentiscope.operators.ranking import copy_index
 from sentiscope.functions.text import (
     is_valid_label,
     label_value,
@@ -112,20 +113,25 @@ def preview(df: DataFrame, n: int = 10, order_by=("item_id",)) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
-def split_side(key: Column, seed: int, train_fraction: float = 0.8) -> Column:
-    """'train' or 'test' from a seeded 64-bit hash of ``key``.
-
-    The side depends only on the key and the seed, never on partitioning or row order, so
-    a rerun on a differently laid-out copy of the data gives the same split. Keying on the
-    text keeps exact copies of a text on one side, so a held-out text is never also seen
-    in training.
-    """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000))
+def split_side(keys: list[Column], seed: int, train_fraction: float = 0.8) -> Column:
+    """'train' or 'test' from a seeded 64-bit hash of ``keys``: a draw per row that depends
+    only on the row's keys and the seed, never on partitioning or row order."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1_000_000))
     return F.when(bucket < int(train_fraction * 1_000_000), F.lit("train")).otherwise(F.lit("test"))
 
 
 def train_test_split(
-    valid: DataFrame, seed: int = 42, train_fraction: float = 0.8, key: str = "text"
+    valid: DataFrame, seed: int = 42, train_fraction: float = 0.8, key: str = "item_id"
 ) -> DataFrame:
-    """Add ``side`` ('train' or 'test') to every valid row."""
-    return valid.withColumn("side", split_side(F.col(key), seed, train_fraction))
+    """Add ``side`` ('train' or 'test') to every valid row, about ``train_fraction`` train.
+
+    Rows that share ``key`` are copies of one another; each copy is numbered 1..k and
+    drawn on its own, so even a group of copies holding a large share of the rows splits
+    in the same proportion. The numbering is computed without gathering a group into one
+    task (see ``ranking.copy_index``), and the outcome does not depend on how the rows are
+    partitioned or ordered.
+    """
+    numbered = copy_index(valid, key, "_copy", seed=seed)
+    return numbered.withColumn("side", split_side([F.col(key), F.col("_copy")], seed, train_fraction)).drop(
+        "_copy"
+    )

@@ -40,3 +40,15 @@ def test_hot_group_is_split_across_partitions(spark):
     # The range split the running sum relies on puts the hot group in several partitions.
     df = _skewed(spark).repartitionByRange(16, "g", "o").withColumn("pid", F.spark_partition_id())
     assert df.filter(F.col("g") == "hot").select("pid").distinct().count() > 4
+
+
+def test_copy_index_numbers_every_copy_once(spark):
+    from sentiscope.operators.ranking import copy_index
+
+    hot = spark.range(3000).select(F.lit("hot").alias("g"))
+    small = spark.range(500).select((F.col("id") % 50).cast("string").alias("g"))
+    rows = hot.unionByName(small)
+    numbered = copy_index(rows, "g", "i", seed=3, partitions=12)
+    got = numbered.groupBy("g").agg(F.min("i").alias("lo"), F.max("i").alias("hi"), F.count_distinct("i").alias("k"), F.count(F.lit(1)).alias("n"))
+    assert got.filter((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("k") != F.col("n"))).count() == 0
+    assert got.filter(F.col("g") == "hot").first().n == 3000
