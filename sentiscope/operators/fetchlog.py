@@ -86,15 +86,17 @@ def with_host(df: DataFrame, url: str = "url") -> DataFrame:
 def host_queue_sizes(log: DataFrame) -> DataFrame:
     """One queue per host: distinct admitted URLs and distinct attempts on it.
 
-    Counted per (host, URL) first and then summed per host, so the hot host is summed
-    from partial counts instead of a distinct over all its rows in one task.
+    Distinct attempts are found first, keyed by (host, URL, attempt id) so even a hub URL
+    logged by every crawl spreads over many tasks; they are then counted per URL and per
+    host, each step combining rows inside partitions before it shuffles.
     """
-    per_url = (
+    attempts = (
         with_host(log.select("url", "attempt_id"))
         .filter(F.col("host") != "")
-        .groupBy("host", "url_c")
-        .agg(F.count_distinct("attempt_id").alias("n"))
+        .select("host", "url_c", "attempt_id")
+        .distinct()
     )
+    per_url = attempts.groupBy("host", "url_c").agg(F.count(F.lit(1)).alias("n"))
     return per_url.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_urls"), F.sum("n").cast("long").alias("n_attempts")
     )
