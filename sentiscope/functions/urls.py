@@ -103,7 +103,7 @@ def _resolve_batch(base: pd.Series, ref: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-_resolve_udf = F.pandas_udf(_resolve_batch, T.StringType())
+_resolve_udf = F.pandas_udf(_resolve_batch, T.StringType()).asNondeterministic()
 
 
 def resolve(base: Column, ref: Column) -> Column:
