@@ -170,7 +170,7 @@ def export_json(spark: SparkSession, tables: str) -> DataFrame:
     return files.scan_json(spark, path, INDEX_SCHEMA)
 
 
-# Reference SQL (DuckDB) stating what the fetch-log and URL jobs above return, over the
+# Expected-result SQL (DuckDB) stating what the fetch-log and URL jobs above return, over the
 # tables registered as views under their own names; the tests compare each job with it.
 
 _ABS_SQL = r"'(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)(.*)$'"
@@ -274,7 +274,7 @@ FROM page_snapshot WHERE status = 200
 EXPORT_JSON_SQL = "SELECT url, title, meta, urls, indexed_at FROM page_index"
 
 
-# Reference SQL for the page-extraction jobs. Regular expressions state the parse the jobs
+# Expected-result SQL for the page-extraction jobs. Regular expressions state the parse the jobs
 # do: comments hold nothing, script and style text is dropped, attribute and tag names
 # ignore case, the first of a repeated attribute wins.
 

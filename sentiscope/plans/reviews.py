@@ -173,7 +173,7 @@ def accuracy(scored: DataFrame, prediction: str = "prediction", label: str = "la
     )
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, over the tables registered as
+# Expected-result SQL (DuckDB) stating what the jobs above return, over the tables registered as
 # views under their own names; the tests compare each job with its statement.
 
 _WS_SQL = r"[ \t\n\x0B\f\r]"

@@ -13,6 +13,7 @@ from sentiscope.functions.text import tokens
 from sentiscope.operators.bayes import naive_bayes_parameters, naive_bayes_score
 from sentiscope.operators.vocabulary import fit_vocabulary, vocabulary_terms
 
+# Made-up labelled reviews with hand-computed naive Bayes parameters.
 TRAIN = [(1.0, "good good fun"), (1.0, "Good value"), (1.0, "fun"), (0.0, "bad value"), (0.0, "bad bad slow")]
 SCORE = [("a", "good fun", 1.0, 0.929692), ("b", "bad slow", 0.0, 0.121065),
          ("c", "value", 1.0, 0.547945), ("d", "good!", 1.0, 0.571429)]

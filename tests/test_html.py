@@ -51,6 +51,8 @@ def test_articles():
     assert page_articles(HEAD.format("<title>t</title>", "<p>none</p>")) == []
 
 
+# Made-up pages and URLs for the test (hosts under example.com), with the awkward cases
+# a stored crawl holds: links to drop, a missing title, non-HTML and error responses.
 PAGES = [
     (1, "https://s.example.com/a", "text/html; charset=utf-8", 200,
      HEAD.format("<title>A</title>", '<a href="https://b.example.com/">b</a><a href="/x">x</a>'
