@@ -422,3 +422,19 @@ SELECT u.url, l.fetch_id IS NOT NULL AS ok, l.fetch_id, l.content_type, l.fetche
 FROM urls u LEFT JOIN latest l ON l.url_c = u.url
 """
 
+
+UPSERT_INDEX_SQL = f"""
+WITH {CONTENT_CTE_SQL},
+candidates AS (
+  SELECT {canonical_url_sql('url')} AS url, title, meta, urls, indexed_at AS updated_at,
+         0 AS fresh, -1::BIGINT AS fid, 'index' AS source
+  FROM page_index
+  UNION ALL
+  SELECT {canonical_url_sql('url')}, title, meta, urls, fetched_at, 1, fetch_id, 'snapshot'
+  FROM records WHERE error IS NULL)
+SELECT url,
+       arg_max(title, (updated_at, fresh, fid)) AS title, arg_max(meta, (updated_at, fresh, fid)) AS meta,
+       arg_max(urls, (updated_at, fresh, fid)) AS urls, max(updated_at) AS updated_at,
+       arg_max(source, (updated_at, fresh, fid)) AS source
+FROM candidates GROUP BY url
+"""
