@@ -68,3 +68,20 @@ def test_resolve(spark):
     df = spark.createDataFrame([(base, k) for k in cases], "base string, ref string")
     got = {r.ref: r.x for r in df.select("ref", resolve(F.col("base"), F.col("ref")).alias("x")).collect()}
     assert got == cases
+
+
+def test_resolve_links_on_stored_pages_matches_urljoin(spark, data_dir):
+    from urllib.parse import urljoin
+
+    from sentiscope.plans.pages import resolve_links
+
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_dir}/{folder}"
+        urls = {r.fetch_id: r.url for r in spark.read.parquet(f"{tables}/page_snapshot.parquet").select("fetch_id", "url").collect()}
+        rows = resolve_links(spark, tables).collect()
+        assert rows
+        for r in rows:
+            if ":" in r.dst.split("/")[0]:
+                assert r.resolved == r.dst
+            else:
+                assert r.resolved == urljoin(urls[r.fetch_id], r.dst), (r.dst, r.resolved)
