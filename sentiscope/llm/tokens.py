@@ -5,6 +5,9 @@ row. So each worker process encodes a word once and remembers its ids, which is
 faster on real text than encoding every text in full. Texts are cut only at single spaces
 between two other characters; longer runs of white space stay in one piece, because their
 ids depend on the whole run.
+
+Most new words are ASCII letters, perhaps with punctuation at the end. If the tokenizer hands such
+letters to its merges in a known form, their ids come straight from there.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 _BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?%&*#$|]*)")
+_PROBES = ("the", "The", "XYZ", "qwrtzp", "Internationalisation")
 _REMEMBERED_WORDS = 400_000
 
 
@@ -32,21 +37,42 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._endings: dict[str, bytes] = {"": b""}
+        self._merges = self._tokenizer.model.tokenize
+        # Byte-level tokenizers mark the space before a word; others have lower-case words.
+        forms = ("\u0120{}".format, str.lower)
+        self._form = next((form for form in forms if all(self._merged(form(w)) == self._encode([f" {w}"])[0] for w in _PROBES)), None)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _merged(self, word: str) -> bytes:
+        return array("I", [token.id for token in self._merges(word)]).tobytes()
+
+    def _remember(self, words: set[str]) -> None:
+        others, stems = [], {}
+        for word in words:
+            if self._form and (plain := _PLAIN_WORD.fullmatch(word)):
+                stem, ending = plain.groups()
+                if stem not in stems:
+                    stems[stem] = self._merged(self._form(stem))
+                if ending not in self._endings:
+                    self._endings[ending] = self._encode([ending])[0]
+                self._known[word] = stems[stem] + self._endings[ending]
+            else:
+                others.append(word)
+        for start in range(0, len(others), 10_000):
+            some = others[start : start + 10_000]
+            self._known.update(zip(some, self._encode([f" {word}" for word in some])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         parts = [_BETWEEN_WORDS.split(text) for text in texts]
         first = self._encode([words.pop(0) for words in parts])
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        new = list(set().union(*parts) - self._known.keys())
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            self._known.update(zip(some, self._encode([f" {word}" for word in some])))
+        self._remember(set().union(*parts) - self._known.keys())
         ids = self._known.__getitem__
         return [b"".join([head, *map(ids, words)]) for head, words in zip(first, parts)]
 
