@@ -1,7 +1,7 @@
 """Near-duplicate documents by a multi-index Hamming join of b-bit MinHash signatures.
 
 Two documents are linked when the Jaccard similarity of their sets of word shingles reaches a
-threshold. Every document gets a signature of 256 MinHash slots, kept as 2 bits each. Two slots
+threshold. Every document gets a signature of 512 MinHash slots, kept as 2 bits each. Two slots
 are equal with the similarity as probability, so linked documents differ in few bits.
 
 The first 40 slots, in 16 bits each, make the match keys: they are cut into 8 chunks of 5. By
@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 from sentiscope.llm.shingles import U64, mix, shingle_sets, slices
 from sentiscope.llm.stages import stored
 
-SLOTS, BITS = 256, 2
+SLOTS, BITS = 512, 2
 KEYED, CHUNK = 40, 5
 WORDS = SLOTS * BITS // 64
-#: Of the signature's 512 bits. At the similarity of 0.8, 51 differ on average, and more than 82
+#: Of the signature's 1024 bits. At the similarity of 0.8, 102 differ on average, and more than 146
 #: in one of 10,000 pairs.
-MAX_DISTANCE = 82
+MAX_DISTANCE = 146
 
 _FACTORS = (mix(np.arange(1, SLOTS + 1, dtype=U64) * U64(0xA24BAED4963EE407)) | U64(1)).astype(np.uint32)
 
