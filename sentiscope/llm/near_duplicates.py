@@ -198,16 +198,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     shares = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("key").agg(F.count("*").alias("k"), F.max(F.struct("n", "component")).alias("most")).where("k > 1")
+    own_keys = shared.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     open_ = stored(
-        placed.join(mixed, "key").join(marks, "doc_id").select("key", "doc_id", "component", "signature", (F.col("component") == F.col("most.component")).alias("largest")),
+        placed.join(mixed, "key").join(marks, "doc_id").join(own_keys, "doc_id").select("key", "doc_id", "component", "signature", "keys", (F.col("component") == F.col("most.component")).alias("largest")),
         "open-keys",
     )
-    a, b = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "signature", "largest"))) for k in "ab")
+    a, b = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "signature", "keys", "largest"))) for k in "ab")
     rest = (
         a.where("not largest_a")
         .join(b, "key")
         .where("component_a != component_b and (largest_b or doc_id_a < doc_id_b)")
         .where(_distance("signature_a", "signature_b") <= MAX_DISTANCE)
+        .where(F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b")))  # each pair once
         .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
         .distinct()
     )
