@@ -116,7 +116,7 @@ def _list_of(rows: DataFrame, graph: CentroidGraph, id_name: str, most: int, rat
     """Each vector with the lists whose distance is within ``ratio`` of the closest one's."""
 
     def run(batches):
-        for batch in batches:
+        for batch in batches if graph.longest else ():
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
                 vectors = _matrix(part.column("embedding"))
