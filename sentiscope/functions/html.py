@@ -10,7 +10,9 @@ Parsing follows what a browser-tolerant parser shows a user:
 
 * tag and attribute names ignore case; the first of a repeated attribute wins;
 * comments hold no elements, and script or style text holds no elements or text;
+* title and textarea hold plain text: tags inside them are characters, not elements;
 * entities are decoded in text and in attribute values;
+* a tag inside a word does not split it, while an element right after another starts anew;
 * title and article text have runs of white space collapsed to one space and are trimmed.
 """
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import re
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -38,6 +41,10 @@ PAGE_SCHEMA = T.StructType(
     ]
 )
 
+_PLAIN_TEXT = ("title", "textarea")
+# Newer parsers read these elements as plain text by themselves, and decode their entities.
+_PARSER_KNOWS_PLAIN_TEXT = hasattr(HTMLParser, "RCDATA_CONTENT_ELEMENTS")
+
 _RUNS = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -66,13 +73,19 @@ class _PageParser(HTMLParser):
         self.hrefs = []
         self.articles = []
         self._open = []
+        self._after_end = False
 
     def _boundary(self):
-        # Adjacent elements inside an article are separated by one space.
+        # A space between two elements of an article, or for a line break.
         for i in self._open:
             self.articles[i].append(" ")
 
     def handle_starttag(self, tag, attrs):
+        if self._after_end or tag == "br":
+            self._boundary()
+        self._after_end = False
+        if tag in _PLAIN_TEXT and not _PARSER_KNOWS_PLAIN_TEXT:
+            self.set_cdata_mode(tag)
         if tag == "title":
             if self.title is None and self._title_parts is None:
                 self._title_parts = []
@@ -82,12 +95,8 @@ class _PageParser(HTMLParser):
         elif tag == "a":
             self.hrefs.append(_first(attrs, "href") or "")
         elif tag == "article" and self.want_articles:
-            self._boundary()
             self.articles.append([])
             self._open.append(len(self.articles) - 1)
-            return
-        if self._open:
-            self._boundary()
 
     def handle_startendtag(self, tag, attrs):
         # '<a/>' or '<article/>' opens the element as a browser would; void elements
@@ -99,13 +108,14 @@ class _PageParser(HTMLParser):
             self._close_title()
         elif tag == "article" and self._open:
             self._open.pop()
-        if self._open:
-            self._boundary()
+        self._after_end = True
 
     def handle_data(self, data):
-        if self.cdata_elem is not None:
-            # text of <script> or <style>: neither elements nor visible text
-            return
+        self._after_end = False
+        if self.cdata_elem in ("script", "style"):
+            return  # not visible
+        if self.cdata_elem in _PLAIN_TEXT and not _PARSER_KNOWS_PLAIN_TEXT:
+            data = unescape(data)
         if self._title_parts is not None:
             self._title_parts.append(data)
         for i in self._open:

@@ -3,12 +3,14 @@ with fresh extractions, the latest write winning.
 
 The stored index is a folder of immutable versions plus an append-only log naming the
 committed ones. A merge reads the current version and writes the next; readers always see
-a whole version, a failed merge leaves the current version in place, and a rerun merge
-simply commits another version. Nothing is deleted.
+a whole version, and a failed merge leaves the current version in place. Every attempt writes
+to a folder of its own, so what a failed one left behind does not stop the next. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -120,7 +122,7 @@ class IndexTable:
 
     def _commit(self, df: DataFrame) -> None:
         version = self.current_version() + 1
-        target = f"{self.path}/v{version:06d}"
+        target = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         df.select(*STORED_COLUMNS).write.mode("errorifexists").parquet(target)
         self.spark.createDataFrame([(version, target)], self.LOG_SCHEMA).coalesce(1).write.mode(
             "append"

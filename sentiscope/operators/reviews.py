@@ -20,8 +20,9 @@ from sentiscope.functions.text import (
     validation_outcome,
 )
 
-# Legacy columns of the exported training file, dropped before training. Both spellings
-# of the item id are listed: older exports carry a byte-order mark on the first header.
+# Legacy columns of the exported training file, dropped before training, in any case and with or
+# without underscores (``SentimentText``). The item id is listed twice: older exports carry a
+# byte-order mark on the first header.
 SOURCE_COLUMNS = ("item_id", "\ufeffitem_id", "sentiment", "sentiment_source", "sentiment_text")
 
 OUTCOMES = ("bad_label", "null_text", "ok")
@@ -36,7 +37,11 @@ def cast_label(df: DataFrame, label: str = "label") -> DataFrame:
 
 def drop_source_columns(df: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
     """Drop the legacy source columns that are present; the others pass through in order."""
-    present = [c for c in df.columns if c in set(columns) or c.lower() in set(columns)]
+    def plain(name: str) -> str:
+        return name.replace("_", "").lower()
+
+    dropped = set(map(plain, columns))
+    present = [c for c in df.columns if plain(c) in dropped]
     return df.drop(*present)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentiscope.operators.ranking import rank_within
+
 # The classifiers keep at most this many terms, the most frequent first.
 VOCAB_SIZE = 262_144
 
@@ -38,24 +40,23 @@ def fit_vocabulary(docs: DataFrame, vocab_size: int = VOCAB_SIZE, words: str = "
     """The ``vocab_size`` most frequent terms: (term_id, term, tf).
 
     Ranked by tf descending, then term ascending (byte order of UTF-8, which is code point
-    order), so the ids do not depend on partitioning. The cut is a top-k and the numbering
-    runs over at most ``vocab_size`` rows.
-    """
-    order = [F.col("tf").desc(), F.col("term").asc()]
-    top = term_frequencies(docs, words).orderBy(*order).limit(vocab_size)
-    return top.select(
-        (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_id"),
-        "term",
-        F.col("tf").cast("long").alias("tf"),
-    )
+    order), so the ids do not depend on partitioning.
 
-
-def vocabulary_terms(vocab: DataFrame) -> list[str]:
-    """The vocabulary as a list in id order, for MLlib's ``CountVectorizerModel``.
-
-    Bounded by the vocabulary size; the fitted model holds this list anyway.
+    No task sees all terms. Counting the terms of each frequency, a table of few rows, tells
+    the first id of every frequency and which ones are too rare. The terms of the others are
+    then numbered within their frequency.
     """
-    return [r.term for r in vocab.orderBy("term_id").select("term").collect()]
+    counts = term_frequencies(docs, words).checkpoint()
+    sizes = counts.groupBy("tf").agg(F.count(F.lit(1)).alias("_n"))
+    more_frequent = Window.orderBy(F.col("tf").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("tf", F.coalesce(F.sum("_n").over(more_frequent), F.lit(0)).alias("_first"))
+    frequent = counts.join(firsts.filter(F.col("_first") < vocab_size), "tf")
+    term_id = F.col("_first") + F.col("_rank") - 1
+    return (
+        rank_within(frequent, "tf", [F.col("term")], "_rank")
+        .filter(term_id < vocab_size)
+        .select(term_id.cast("int").alias("term_id"), "term", F.col("tf").cast("long").alias("tf"))
+    )
 
 
 def count_vectors(

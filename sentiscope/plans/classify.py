@@ -10,7 +10,6 @@ from sentiscope.config import new_run_dir
 from sentiscope.functions.text import tokens
 from sentiscope.operators import bayes, models, pages
 from sentiscope.operators import report as report_ops
-from sentiscope.operators.reviews import split_valid
 from sentiscope.plans import reviews as review_jobs
 from sentiscope.sources import files
 from sentiscope.sources.tables import read_table
@@ -69,8 +68,9 @@ def train_all_models(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, tables: str) -> DataFrame:
-    """All four classifiers on one shared split and featurisation."""
-    _, reports = models.compare_models(review_jobs.labeled(spark, tables))
+    """All four classifiers on one shared split and featurisation; invalid rows are set aside."""
+    quarantine = f"{new_run_dir(spark, 'compare_classifiers')}/quarantine"
+    _, reports = models.compare_models(review_jobs.labeled(spark, tables), quarantine_path=quarantine)
     return _report_frame(spark, reports, with_valid=False)
 
 
@@ -85,7 +85,7 @@ def model_report(spark: SparkSession, tables: str) -> DataFrame:
     _, reports = models.compare_models(review_jobs.labeled(spark, tables))
     rows = [("accuracy", r.model, None if r.accuracy is None else 100.0 * r.accuracy) for r in reports]
     rows += [("seconds", r.model, float(r.seconds)) for r in reports]
-    perf = report_ops.literal_table(spark, rows, "metric string, subject string, value double")
+    perf = spark.createDataFrame(rows, "metric string, subject string, value double")
     lengths = review_jobs.avg_length_by_label(spark, tables).select(
         F.lit("avg_text_length").alias("metric"),
         F.when(F.col("label") == 1.0, F.lit("positive")).otherwise(F.lit("negative")).alias("subject"),
@@ -193,8 +193,3 @@ def stream_scoring_model(spark: SparkSession, tables: str, run: str) -> str:
     """Train and save the naive Bayes model the scoring stream uses; returns its folder."""
     _, _ = train_one(spark, tables, "naive_bayes", run)
     return f"{run}/models/naive_bayes"
-
-
-def valid_count(spark: SparkSession, tables: str) -> int:
-    valid, _ = split_valid(review_jobs.labeled(spark, tables))
-    return valid.count()

@@ -326,7 +326,9 @@ _HREFS_SQL = (
 _ARTICLES_SQL = (
     r"list_transform(regexp_extract_all(c, '(?i)<article\b[^>]*>([\s\S]*?)</article\s*>', 1), "
     + "lambda t: "
-    + _collapse_sql(_unescape_sql(r"regexp_replace(t, '<[^>]*>', ' ', 'g')"))
+    + _collapse_sql(_unescape_sql(
+        r"regexp_replace(regexp_replace(t, '(</[^>]*>)(<[a-zA-Z])|<br\b', '\1 \2', 'gi'), '<[^>]*>', '', 'g')"
+    ))
     + ")"
 )
 

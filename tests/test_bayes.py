@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sentiscope.functions.text import tokens
 from sentiscope.operators.bayes import naive_bayes_parameters, naive_bayes_score
-from sentiscope.operators.vocabulary import fit_vocabulary, vocabulary_terms
+from sentiscope.operators.vocabulary import fit_vocabulary
 
 # Made-up labelled reviews with hand-computed naive Bayes parameters.
 TRAIN = [(1.0, "good good fun"), (1.0, "Good value"), (1.0, "fun"), (0.0, "bad value"), (0.0, "bad bad slow")]
@@ -24,9 +24,21 @@ def _train(spark):
     return df.select("label", "text", tokens(F.col("text")).alias("words"))
 
 
+def _terms(vocab):
+    return [row.term for row in vocab.orderBy("term_id").collect()]
+
+
+def test_vocabulary_cut_among_equally_frequent_terms(spark):
+    docs = spark.createDataFrame([(["d", "b", "a", "a", "c"],), (["e"],)], "words array<string>")
+    for size, terms in ((1, "a"), (3, "abc"), (5, "abcde"), (9, "abcde")):
+        vocab = fit_vocabulary(docs, size)
+        assert _terms(vocab) == list(terms)
+        assert sorted(row.term_id for row in vocab.collect()) == list(range(len(terms)))
+
+
 def test_vocabulary_order(spark):
     vocab = fit_vocabulary(_train(spark))
-    assert vocabulary_terms(vocab) == ["bad", "good", "fun", "value", "slow"]
+    assert _terms(vocab) == ["bad", "good", "fun", "value", "slow"]
     assert [r.tf for r in vocab.orderBy("term_id").collect()] == [3, 3, 2, 2, 1]
 
 
@@ -58,7 +70,7 @@ def test_matches_mllib(spark, data_dir):
     valid, _ = split_valid(raw)
     train = valid.select("label", "text", tokens(F.col("text")).alias("words"))
     vocab = fit_vocabulary(train)
-    cv = CountVectorizerModel.from_vocabulary(vocabulary_terms(vocab), inputCol="words", outputCol="features")
+    cv = CountVectorizerModel.from_vocabulary(_terms(vocab), inputCol="words", outputCol="features")
     feats = cv.transform(Tokenizer(inputCol="text", outputCol="words").transform(valid.select("label", "text")))
     mllib = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(feats)
     new = spark.read.parquet(f"{data_dir}/sf0.001/new_reviews.parquet").filter(F.col("text").isNotNull())

@@ -47,10 +47,19 @@ def test_articles():
         '<article class="review"><span>****</span><p>Good  <b>value</b>,\n fast</p></article>'
         "<!-- <article>hidden</article> --><ARTICLE>two &amp; <script>x()</script>more</ARTICLE>"
     )
-    assert page_articles(HEAD.format("<title>t</title>", body)) == ["**** Good value , fast", "two & more"]
+    assert page_articles(HEAD.format("<title>t</title>", body)) == ["**** Good value, fast", "two & more"]
     assert page_articles(HEAD.format("<title>t</title>", "<p>none</p>")) == []
 
 
+def test_inline_tags_do_not_split_words():
+    assert page_articles("<article>un<b>believ</b>able<br>value<i>d</i></article>") == ["unbelievable valued"]
+
+
+def test_title_and_textarea_hold_plain_text():
+    page = "<title>Using <br> &amp; more</title><textarea><a href='/no'>x</a></textarea><a href='/yes'>y</a>"
+    assert parse_page(page) == ("Using <br> & more", "", ["/yes"])
+
+
 # Made-up pages and URLs for the test (hosts under example.com), with the awkward cases
 # a stored crawl holds: links to drop, a missing title, non-HTML and error responses.
 PAGES = [
