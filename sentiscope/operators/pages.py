@@ -141,6 +141,24 @@ def current_content(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def link_degrees(urls: DataFrame, graph: DataFrame) -> DataFrame:
+    """(url, out_degree, in_degree) of every page in ``urls``, over the links ``graph``.
+
+    Pages and both ends of the links are added up in one aggregation, so a hub's links are
+    summed where they are before anything is shuffled.
+    """
+    rows = urls.select("url", F.lit(1).alias("_page"), F.lit(0).alias("_out"), F.lit(0).alias("_in"))
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("src").alias("url"), F.lit(0).alias("_page"), F.lit(1).alias("_out"), F.lit(0).alias("_in")),
+            F.struct(F.col("dst").alias("url"), F.lit(0).alias("_page"), F.lit(0).alias("_out"), F.lit(1).alias("_in")),
+        )
+    )
+    sums = rows.unionByName(graph.select(ends.alias("end")).select("end.*")).groupBy("url")
+    totals = sums.agg(F.max("_page").alias("_page"), F.sum("_out").alias("out_degree"), F.sum("_in").alias("in_degree"))
+    return totals.filter(F.col("_page") == 1).drop("_page")
+
+
 def link_graph(content: DataFrame) -> DataFrame:
     """Distinct (src, dst) edges from pages with content, both in compared form."""
     return (

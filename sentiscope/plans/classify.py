@@ -108,6 +108,12 @@ def score_with(models_by_name: dict[str, PipelineModel], df: DataFrame) -> DataF
     return out
 
 
+def report_pivot(spark: SparkSession, tables: str) -> DataFrame:
+    """The table behind the charts of ``model_report``: a row per subject, a column per metric."""
+    table = report_ops.report_pivot(model_report(spark, tables), ["subject"], ["metric"], "value")
+    return table.select("subject", "accuracy", "seconds", "avg_text_length")
+
+
 def score_new_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """Load the four saved models and score every new review with text; rows without
     text are written apart."""

@@ -80,6 +80,12 @@ def distinct_links(spark: SparkSession, tables: str) -> DataFrame:
     return pages.link_graph(pages.current_content(snapshot(spark, tables)))
 
 
+def page_link_graph_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Links out of and into every current page, to find hubs and dead ends before crawling."""
+    stored = snapshot(spark, tables).filter(F.col("status") == 200).select(canonical_url(F.col("url")).alias("url"))
+    return pages.link_degrees(stored, distinct_links(spark, tables))
+
+
 def unseen_links(spark: SparkSession, tables: str) -> DataFrame:
     """Link targets on current pages never indexed nor attempted, with how many distinct
     current pages link to each."""
@@ -398,6 +404,13 @@ edges AS (
 
 DISTINCT_LINKS_SQL = f"WITH {CURRENT_CONTENT_CTE_SQL} SELECT src, dst FROM edges"
 
+PAGE_LINK_GRAPH_STATS_SQL = f"""
+WITH graph AS ({DISTINCT_LINKS_SQL}),
+stored AS (SELECT DISTINCT {canonical_url_sql('url')} AS url FROM page_snapshot WHERE status = 200)
+SELECT url, (SELECT count(*) FROM graph WHERE src = url) AS out_degree, (SELECT count(*) FROM graph WHERE dst = url) AS in_degree
+FROM stored
+"""
+
 UNSEEN_LINKS_SQL = f"""
 WITH {CURRENT_CONTENT_CTE_SQL},
 seen AS (SELECT {canonical_url_sql('url')} AS u FROM (SELECT url FROM page_index UNION ALL SELECT url FROM fetch_attempts))
