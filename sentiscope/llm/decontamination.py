@@ -7,7 +7,7 @@ bits agrees with the window's in some block but for one bit at most. What is fou
 by the exact similarity of the shingles of five words, each weighted by how often it occurs.
 
 A window that shares no shingle with any item has similarity 0, so only windows around shared
-shingles are fingerprinted. Words are compared without case (A-Z) and ASCII punctuation.
+shingles are fingerprinted. Words are compared in lower case and without ASCII punctuation.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,13 +121,14 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, least: float = 0.8)
 
 def _scan(docs: DataFrame, items: pa.Table, least: float) -> DataFrame:
     names = items.column("item_id").to_pylist()
-    index = ItemIndex(pa.array(items.column("text").to_pylist(), pa.string()))
+    index = ItemIndex(pc.utf8_lower(pa.array(items.column("text").to_pylist(), pa.string())))
 
     def run(batches):
         for batch in batches:
             for start, texts in slices(batch.column("text")):
                 if not len(index.known):
                     continue
+                texts = pc.utf8_lower(texts)
                 words, first = word_hashes(texts, plain=True)
                 runs, starts = shingle_hashes(texts, SHINGLE, plain=True)
                 at = np.minimum(np.searchsorted(index.known, runs), len(index.known) - 1)

@@ -36,7 +36,7 @@ def test_lines_stay_in_the_first_document_only(spark):
 
 def test_finds_items_with_changed_case_and_one_changed_word(spark):
     random.seed(5)
-    words = [f"term{k}" for k in range(400)]
+    words = [f"é{k}" for k in range(400)]
     item = random.choices(words, k=60)
     near = [*item[:30], "other", *item[31:]]
     text = lambda *parts: " ".join(w for part in parts for w in part)
