@@ -17,10 +17,10 @@ import zlib
 
 import numpy as np
 
-BLOCK = 8192
+BLOCK = 2048
 MAX_ID = 65_535
 
-_SLOTS = 1 << 13
+_SLOTS = 1 << 11
 _RATE = 5
 _CONFIDENCE = 3
 
