@@ -1,7 +1,7 @@
 """Near-duplicate documents by a multi-index Hamming join of b-bit MinHash signatures.
 
 Two documents are linked when the Jaccard similarity of their sets of word shingles reaches a
-threshold. Every document gets a signature of 512 MinHash slots, kept as 2 bits each. Two slots
+threshold. Every document gets a signature of 1024 MinHash slots, kept as 2 bits each. Two slots
 are equal with the similarity as probability, so linked documents differ in few bits.
 
 The first 40 slots, in 16 bits each, make the match keys: they are cut into 8 chunks of 5. By
@@ -14,8 +14,9 @@ signatures differ in few bits are confirmed on their full shingle sets.
 Groups of copies stay cheap without leaving links out:
 
 * documents with equal shingle sets form one class, and only its smallest id is compared;
-* each key's documents are first compared with one hub, the document that shares most keys,
-  and with the next one in an order by signature, which puts similar ones side by side;
+* each key's documents are first compared with one hub, the document that shares most keys;
+  those unlike their hubs also with the next one in an order by signature, which puts similar
+  ones side by side;
 * afterwards only documents of different components are compared, and of a key's largest
   component no two members with each other.
 """
@@ -30,12 +31,14 @@ from pyspark.sql import functions as F
 from sentiscope.llm.shingles import U64, mix, shingle_sets, slices
 from sentiscope.llm.stages import stored
 
-SLOTS, BITS = 512, 2
+SLOTS, BITS = 1024, 2
 KEYED, CHUNK = 40, 5
 WORDS = SLOTS * BITS // 64
-#: Of the signature's 1024 bits. At the similarity of 0.8, 102 differ on average, and more than 146
+#: Of the signature's 2048 bits. At the similarity of 0.8, 205 differ on average, and more than 267
 #: in one of 10,000 pairs.
-MAX_DISTANCE = 146
+MAX_DISTANCE = 267
+#: The same for half of the slots.
+MAX_HALF_DISTANCE = 146
 
 _FACTORS = (mix(np.arange(1, SLOTS + 1, dtype=U64) * U64(0xA24BAED4963EE407)) | U64(1)).astype(np.uint32)
 
@@ -105,9 +108,14 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _distance(a: str, b: str):
-    """Differing bits of two signatures: one for each differing slot on average."""
-    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(WORDS)), F.lit(0))
+def _alike(a: str, b: str):
+    """Whether two signatures differ in few bits: one for each differing slot on average.
+
+    The first half rules out most pairs, in an expression short enough to be compiled.
+    """
+    half = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(WORDS // 2)), F.lit(0))
+    bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return (half <= MAX_HALF_DISTANCE) & (F.aggregate(bits, F.lit(0), lambda total, n: total + n) <= MAX_DISTANCE)
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -187,11 +195,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     hubs = shared.join(weight, "doc_id").groupBy("key").agg(F.max(F.struct("weight", "doc_id")).alias("hub"))
     marks = first.select("doc_id", "signature")
     one, other = (marks.select(F.col("doc_id").alias(k), F.col("signature").alias(f"sig_{k}")) for k in "ab")
-    spokes = shared.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
-    beside = F.lag("doc_id").over(Window.partitionBy("key").orderBy("place", "doc_id"))
-    spokes = spokes.union(shared.select("doc_id", beside)).where("a != b").distinct()
-    near = spokes.join(one, "a").join(other, "b").where(_distance("sig_a", "sig_b") <= MAX_DISTANCE).select("a", "b")
-    links = stored(confirmed(docs, stored(near, "pairs"), size, percent), "confirmed")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where("a != b").distinct().join(one, "a").join(other, "b")
+        return stored(pairs.where(_alike("sig_a", "sig_b")).select("a", "b"), "pairs")
+
+    spokes = near(shared.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")))
+    beside = shared.select(F.col("doc_id").alias("a"), F.lag("doc_id").over(Window.partitionBy("key").orderBy("place", "doc_id")).alias("b"))
+    chains = near(beside.join(spokes.select("a").union(spokes.select("b")).distinct(), "a", "left_anti"))
+    links = stored(confirmed(docs, spokes.union(chains).distinct(), size, percent), "confirmed")
     groups = components(links)
 
     placed = shared.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -208,7 +220,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         a.where("not largest_a")
         .join(b, "key")
         .where("component_a != component_b and (largest_b or doc_id_a < doc_id_b)")
-        .where(_distance("signature_a", "signature_b") <= MAX_DISTANCE)
+        .where(_alike("signature_a", "signature_b"))
         .where(F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b")))  # each pair once
         .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
         .distinct()
