@@ -1,24 +1,13 @@
 """URL columns: the compared form, host, validity and relative-link resolution.
 
-All but ``resolve`` are built-in regular-expression expressions. Spark's ``parse_url`` is
-avoided because it fails on malformed URLs under ANSI mode.
+All are built-in expressions. Spark's ``parse_url`` is avoided because it fails on malformed
+URLs under ANSI mode.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urljoin
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The pandas UDFs below run on executors, which need not have this package installed:
-# pickle this module's functions by value so each task carries the code it runs.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*"
 # scheme '://' authority rest
@@ -90,43 +79,43 @@ def valid_links(urls: Column) -> Column:
     return F.filter(urls, lambda u: u.rlike(VALID_LINK))
 
 
-def _resolve_batch(base: pd.Series, ref: pd.Series) -> pd.Series:
-    out = []
-    for b, r in zip(base, ref):
-        if r is None or b is None:
-            out.append(None)
-            continue
-        try:
-            out.append(urljoin(b, r))
-        except ValueError:
-            out.append(r)
-    return pd.Series(out, dtype=object)
+# A reference without scheme: '//' authority, path, '?' query, '#' fragment; all may be absent.
+_REFERENCE = r"(?s)^(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$"
 
 
-_resolve_udf = F.pandas_udf(_resolve_batch, T.StringType()).asNondeterministic()
+def _without_dots(path: Column) -> Column:
+    """A path that starts with '/', with its '.' and '..' segments resolved."""
+    segments = F.split(F.substr(path, F.lit(2)), "/", -1)
+    kept = F.aggregate(
+        segments,
+        F.array().cast("array<string>"),
+        lambda done, x: F.when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(x == ".", done)
+        .otherwise(F.concat(done, F.array(x))),
+    )
+    folder = F.element_at(segments, -1).isin(".", "..")
+    return F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(folder & (F.size(kept) > 0), F.lit("/")).otherwise(F.lit("")))
 
 
 def resolve(base: Column, ref: Column) -> Column:
     """Resolve a link against its page URL by RFC 3986 reference resolution.
 
-    Links with their own scheme are kept as written and root-relative or network-path
-    links are built with string expressions; only links relative to the page's directory
-    (which need dot-segment removal) go through an Arrow-batched pandas UDF.
+    Links with their own scheme are kept as written, and so are all links of a page whose own URL
+    is not an absolute ``scheme://`` one. Case, empty queries and empty fragments stay.
     """
-    base_scheme = F.regexp_extract(base, _ABSOLUTE, 1)
-    base_auth = F.regexp_extract(base, _ABSOLUTE, 2)
-    origin = F.concat(base_scheme, F.lit("://"), base_auth)
-    simple_path = ~ref.rlike(r"(^|/)\.\.?(/|$|[?#])")
-    own_scheme = ref.rlike(_HAS_SCHEME)
-    network_path = ref.startswith("//")
-    root_path = ref.startswith("/") & simple_path & base.rlike(_ABSOLUTE)
-    needs_merge = ~(own_scheme | network_path | root_path)
-    # A Python UDF under ``when`` still runs on every row, so rows that the string
-    # expressions resolve hand it a null instead of their link.
-    merged = _resolve_udf(base, F.when(needs_merge, ref))
-    return (
-        F.when(own_scheme, ref)
-        .when(network_path, F.concat(base_scheme, F.lit(":"), ref))
-        .when(root_path, F.concat(origin, ref))
-        .otherwise(merged)
+    scheme, authority, rest = (F.regexp_extract(base, _ABSOLUTE, k) for k in (1, 2, 3))
+    base_path, base_query = (F.regexp_extract(rest, _REFERENCE, k) for k in (2, 3))
+    ref_authority, path, query, fragment = (F.regexp_extract(ref, _REFERENCE, k) for k in (1, 2, 3, 4))
+    folder = F.when(base_path == "", F.lit("/")).otherwise(F.regexp_extract(base_path, r"(?s)^(.*/)", 1))
+    own_authority = ref_authority != ""
+    target = (
+        F.when(path.startswith("/"), _without_dots(path))
+        .when(own_authority, path)
+        .when(path == "", base_path)
+        .otherwise(_without_dots(F.concat(folder, path)))
+    )
+    kept_query = F.when((path == "") & (query == "") & ~own_authority, base_query).otherwise(query)
+    host = F.when(own_authority, ref_authority).otherwise(F.concat(F.lit("//"), authority))
+    return F.when(ref.rlike(_HAS_SCHEME) | ~base.rlike(_ABSOLUTE), ref).otherwise(
+        F.concat(scheme, F.lit(":"), host, target, kept_query, fragment)
     )

@@ -70,18 +70,22 @@ def test_resolve(spark):
     assert got == cases
 
 
-def test_resolve_links_on_stored_pages_matches_urljoin(spark, data_dir):
-    from urllib.parse import urljoin
-
-    from sentiscope.plans.pages import resolve_links
-
-    for folder in ("sf0.01", "odd"):
-        tables = f"{data_dir}/{folder}"
-        urls = {r.fetch_id: r.url for r in spark.read.parquet(f"{tables}/page_snapshot.parquet").select("fetch_id", "url").collect()}
-        rows = resolve_links(spark, tables).collect()
-        assert rows
-        for r in rows:
-            if ":" in r.dst.split("/")[0]:
-                assert r.resolved == r.dst
-            else:
-                assert r.resolved == urljoin(urls[r.fetch_id], r.dst), (r.dst, r.resolved)
+def test_resolve_keeps_case_and_empty_parts(spark):
+    cases = [
+        ("HTTPS://A.example.com/B/c", "d", "HTTPS://A.example.com/B/d"),
+        ("http://a.example.com/b?q", "#", "http://a.example.com/b?q#"),
+        ("http://a.example.com/b", "c?", "http://a.example.com/c?"),
+        ("http://a.example.com/b", "//h.example.com/a/../b", "http://h.example.com/b"),
+        ("http://a.example.com/b?q", "//h.example.com", "http://h.example.com"),
+        ("http://a.example.com", "g", "http://a.example.com/g"),
+        ("http://a.example.com/b/c/", "..", "http://a.example.com/b/"),
+        ("http://a.example.com/b/c", "../../../g/.", "http://a.example.com/g/"),
+        ("http://a.example.com/b/c", "..", "http://a.example.com/"),
+        ("http://a.example.com/b?q#f", "", "http://a.example.com/b?q"),
+        ("http://a.example.com/b", "x//y/../z", "http://a.example.com/x//z"),
+        ("no-scheme/b", "c", "c"),
+        ("http://a.example.com/b", None, None),
+    ]
+    df = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "i int, base string, ref string, want string")
+    wrong = df.withColumn("got", resolve(F.col("base"), F.col("ref"))).where("not (got <=> want)").collect()
+    assert not wrong, wrong
