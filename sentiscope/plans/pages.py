@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiscope.config import new_run_dir
 from sentiscope.functions.urls import canonical_url, url_host as host_of
-from sentiscope.operators import fetchlog, index as index_ops, pages
+from sentiscope.operators import fetchlog, index as index_ops, pages, shown_reviews
 from sentiscope.sources import files
 from sentiscope.sources.tables import read_table
 
@@ -158,6 +158,23 @@ def upsert_index(spark: SparkSession, tables: str) -> DataFrame:
     return stored.read()
 
 
+def page_review_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The review table of all stored product pages, written out and read back."""
+    path = f"{new_run_dir(spark, 'page_review_history')}/reviews"
+    shown_reviews.review_history(read_table(spark, tables, "product_pages")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def review_text_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled and new reviews whose text a stored product page shows, to check that scraped
+    reviews feed training."""
+    labeled, new = (
+        read_table(spark, tables, name).select(F.lit(source).alias("source"), "item_id", "text", "product_url")
+        for source, name in (("labeled", "labeled_reviews"), ("new", "new_reviews"))
+    )
+    return shown_reviews.text_overlap(labeled.unionByName(new), read_table(spark, tables, "product_pages"))
+
+
 def export_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Export the scraped review texts as CSV and read the folder back."""
     reviews = extract_review_text(spark, tables)
