@@ -93,5 +93,9 @@ def rank_within(
 def copy_index(df: DataFrame, group: str, out: str, seed: int = 0, partitions: int | None = None) -> DataFrame:
     """Number the rows of each group 1..k, where the rows of a group are identical copies
     (so which copy gets which number does not matter), without gathering a group into one
-    task."""
-    return running_sum(df, group, [], F.lit(1).cast("long"), out, partitions, tie_break_seed=seed)
+    task. Only rows with copies are moved and numbered; all others are number 1."""
+    repeated = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(group)
+    single = df.join(repeated, group, "left_anti").filter(F.col(group).isNotNull()).withColumn(out, F.lit(1).cast("long"))
+    copies = df.join(repeated, group, "left_semi").unionByName(df.filter(F.col(group).isNull()))
+    numbered = running_sum(copies, group, [], F.lit(1).cast("long"), out, partitions, tie_break_seed=seed)
+    return single.select(*df.columns, out).unionByName(numbered.select(*df.columns, out))

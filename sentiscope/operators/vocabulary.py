@@ -7,18 +7,10 @@ from pyspark.sql import functions as F
 
 from sentiscope.operators.ranking import rank_within
 
-# The classifiers keep at most this many terms, the most frequent first.
+# The classifiers keep at most this many terms, the most frequent first. Lookups broadcast the
+# vocabulary to every task, so a caller's own size must fit in an executor's memory too.
 VOCAB_SIZE = 262_144
 
-# Largest vocabulary that is broadcast to every task for lookups; a larger one (a caller's
-# own vocab_size) is joined with a shuffle instead.
-BROADCAST_TERMS = 1_000_000
-
-
-def by_vocabulary(vocab: DataFrame, vocab_size: int) -> DataFrame:
-    """The vocabulary side of a lookup join: broadcast when its size bound allows."""
-    return F.broadcast(vocab) if vocab_size <= BROADCAST_TERMS else vocab
-
 
 def explode_terms(words: str = "words"):
     """One row per token as column ``term`` (null for a document without tokens; callers
@@ -59,17 +51,14 @@ def fit_vocabulary(docs: DataFrame, vocab_size: int = VOCAB_SIZE, words: str = "
     )
 
 
-def count_vectors(
-    docs: DataFrame, vocab: DataFrame, key: str = "item_id", words: str = "words", vocab_size: int = VOCAB_SIZE
-) -> DataFrame:
+def count_vectors(docs: DataFrame, vocab: DataFrame, key: str = "item_id", words: str = "words") -> DataFrame:
     """(key, term, tf): raw counts of vocabulary terms per document, long form.
 
-    The vocabulary has at most ``vocab_size`` rows, so it is broadcast when that bound is
-    small enough (see ``by_vocabulary``).
+    The vocabulary is broadcast: its size is bounded by the ``vocab_size`` it was fitted with.
     """
     counts = docs.select(key, explode_terms(words)).filter(F.col("term").isNotNull()).groupBy(key, "term").agg(
         F.count(F.lit(1)).alias("tf")
     )
-    return counts.join(by_vocabulary(vocab.select("term"), vocab_size), "term", "left_semi").select(
+    return counts.join(F.broadcast(vocab.select("term")), "term", "left_semi").select(
         key, "term", F.col("tf").cast("long").alias("tf")
     )

@@ -22,23 +22,26 @@ def _report_frame(spark: SparkSession, reports, with_valid: bool = True) -> Data
     return df if with_valid else df.drop("n_valid")
 
 
-def train_one(spark: SparkSession, tables: str, algorithm: str, run: str | None = None):
-    run = run or new_run_dir(spark, f"train_{algorithm}")
+def train_one(spark: SparkSession, tables: str, algorithm: str, folder: str | None = None):
+    """Train one model and save it in ``folder`` (default: a new one) under ``models``, with its
+    report under ``reports`` and the invalid rows under ``quarantine``, replacing earlier ones."""
+    run = folder or new_run_dir(spark, f"train_{algorithm}")
     raw = review_jobs.labeled(spark, tables)
     return models.train_model(
-        raw, algorithm, f"{run}/models/{algorithm}", quarantine_path=f"{run}/quarantine/{algorithm}"
+        raw, algorithm, f"{run}/models/{algorithm}", quarantine_path=f"{run}/quarantine/{algorithm}",
+        report_path=f"{run}/reports/{algorithm}",
     )
 
 
 def _train_job(algorithm: str):
-    def job(spark: SparkSession, tables: str) -> DataFrame:
-        _, report = train_one(spark, tables, algorithm)
+    def job(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+        _, report = train_one(spark, tables, algorithm, folder)
         return _report_frame(spark, [report]).drop("seconds")
 
     job.__name__ = f"train_{algorithm}"
     job.__doc__ = (
         f"Train the {algorithm.replace('_', ' ')} sentiment model on the labelled reviews, "
-        "save it and report its held-out accuracy."
+        "save it (see ``train_one``) and report its held-out accuracy."
     )
     return job
 
@@ -60,10 +63,10 @@ def train_all(spark: SparkSession, tables: str, run: str):
     return paths, reports
 
 
-def train_all_models(spark: SparkSession, tables: str) -> DataFrame:
-    """The training entry point: all four models, their accuracies and timings."""
-    run = new_run_dir(spark, "train_all_models")
-    _, reports = train_all(spark, tables, run)
+def train_all_models(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """The training entry point: all four models, saved in ``folder`` (default: a new one), their
+    accuracies and timings."""
+    _, reports = train_all(spark, tables, folder or new_run_dir(spark, "train_all_models"))
     return _report_frame(spark, reports)
 
 
@@ -114,12 +117,19 @@ def report_pivot(spark: SparkSession, tables: str) -> DataFrame:
     return table.select("subject", "accuracy", "seconds", "avg_text_length")
 
 
-def score_new_reviews(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the four saved models and score every new review with text; rows without
-    text are written apart."""
+def _saved_models(spark: SparkSession, tables: str, trained: str | None, run: str) -> dict:
+    """The four models saved in the folder ``trained``; without one they are trained first."""
+    if trained is None:
+        trained = run
+        train_all(spark, tables, run)
+    return {name: models.load_model(f"{trained}/models/{name}") for name in models.ALGORITHMS}
+
+
+def score_new_reviews(spark: SparkSession, tables: str, trained: str | None = None) -> DataFrame:
+    """Load the four saved models (from the folder ``trained`` that ``train_all_models`` wrote) and
+    score every new review with text; rows without text are written apart."""
     run = new_run_dir(spark, "score_new_reviews")
-    paths, _ = train_all(spark, tables, run)
-    loaded = {name: models.load_model(path) for name, path in paths.items()}
+    loaded = _saved_models(spark, tables, trained, run)
     new = review_jobs.new(spark, tables)
     new.filter(F.col("text").isNull()).write.parquet(f"{run}/unscored")
     rows = new.filter(F.col("text").isNotNull()).select("item_id", "text")
@@ -158,11 +168,11 @@ def page_reviews(spark: SparkSession, tables: str) -> DataFrame:
     return pages.review_texts(current, keep=("url_c",)).withColumnRenamed("url_c", "url")
 
 
-def score_page_reviews_all_models(spark: SparkSession, tables: str) -> DataFrame:
-    """Classify the reviews on current product pages with each of the four saved models."""
+def score_page_reviews_all_models(spark: SparkSession, tables: str, trained: str | None = None) -> DataFrame:
+    """Classify the reviews on current product pages with each of the four saved models, from the
+    folder ``trained`` as in ``score_new_reviews``."""
     run = new_run_dir(spark, "score_page_reviews")
-    paths, _ = train_all(spark, tables, run)
-    loaded = {name: models.load_model(path) for name, path in paths.items()}
+    loaded = _saved_models(spark, tables, trained, run)
     reviews_path = f"{run}/reviews"
     page_reviews(spark, tables).write.parquet(reviews_path)
     found = spark.read.parquet(reviews_path)

@@ -66,3 +66,22 @@ def test_train_save_reload(spark, data_dir):
             test = labels.filter(F.col("side") == "test")
             majority = max(test.filter(F.col("label") == c).count() for c in (0.0, 1.0)) / test.count()
             assert report.accuracy > majority
+
+
+def test_train_once_and_score_twice(spark, data_dir):
+    from sentiscope.plans import classify
+
+    tables, folder = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    reports = {r.model: r for r in classify.train_all_models(spark, tables, folder).collect()}
+    raw = spark.read.parquet(f"{tables}/labeled_reviews.parquet")
+    valid, bad = split_valid(raw)
+    for name in models.ALGORITHMS:
+        saved = spark.read.json(f"{folder}/reports/{name}").collect()
+        assert len(saved) == 1 and saved[0].raw_rows == raw.count()
+        assert set(saved[0].avg_text_length.asDict()) == {"0.0", "1.0"}
+        assert reports[name].n_train + reports[name].n_test == reports[name].n_valid == valid.count()
+        assert spark.read.parquet(f"{folder}/quarantine/{name}").count() == bad.count()
+    first, again = (classify.score_new_reviews(spark, tables, trained=folder) for _ in range(2))
+    new = spark.read.parquet(f"{tables}/new_reviews.parquet").filter("text is not null")
+    assert first.count() == 4 * new.count()
+    assert first.exceptAll(again).count() == 0
