@@ -2,8 +2,10 @@
 
 Vectors are clustered around centroids and stored in posting lists. A vector near a boundary is
 replicated to several lists. A search finds the closest centroids by walking a neighbour graph
-in memory, keeps the lists whose distance is within a ratio of the closest one, and compares the
-query with all vectors of those lists. Spark brings queries and lists together by a shuffle. Long
+in memory, or by comparing with all of them where a large part is wanted. It keeps the lists whose
+distance is within a ratio of the closest one, and compares the query with all vectors of those
+lists. In many dimensions the neighbours of a vector are spread over a share of all lists, so the
+lists searched grow with the lists there are. Spark brings queries and lists together by a shuffle. Long
 lists and lists with many queries are split into blocks, so no task holds an unbounded group.
 
 The largest inner product becomes the smallest distance when every vector gets one more
@@ -12,6 +14,7 @@ component that brings it to the largest length of all.
 
 from __future__ import annotations
 
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +28,12 @@ _BLOCK_VECTORS, _BLOCK_QUERIES = 8192, 2048
 
 
 class CentroidGraph(NamedTuple):
-    """Centroids, the closest others of each, and the largest vector length."""
+    """Centroids, the closest others of each, the mean squared distance of their vectors, and the
+    largest vector length."""
 
     centroids: np.ndarray
     links: np.ndarray
+    spreads: np.ndarray
     longest: float
 
     def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,11 +44,12 @@ class CentroidGraph(NamedTuple):
         squares = (self.centroids**2).sum(1)
         own = (points**2).sum(1)[:, None]
         reached = np.full((n, size), np.inf, np.float32)
-        entries = np.arange(0, size, max(1, int(size**0.5)))
+        width = min(width, size)
+        walk = width * self.links.shape[1] < size
+        entries = np.arange(0, size, int(size**0.5) if walk else 1)
         reached[:, entries] = own + squares[entries] - 2 * points @ self.centroids[entries].T
         unopened = reached.copy()
-        width = min(width, size)
-        for _ in range(2 * width):
+        for _ in range(2 * width if walk else 0):
             at = unopened.argmin(1)
             limit = np.partition(reached, width - 1, 1)[:, width - 1]
             go = np.flatnonzero(unopened[rows, at] <= np.minimum(limit, np.finfo(np.float32).max))
@@ -92,7 +98,7 @@ def fit_centroids(vectors: DataFrame, list_rows: int = 400, sample_rows: int = 5
     chosen = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     sample = chosen.select("embedding").toArrow().column("embedding").combine_chunks()
     if not len(sample):
-        return CentroidGraph(np.zeros((1, 1), np.float32), np.zeros((1, 1), np.int64), 0.0)
+        return CentroidGraph(np.zeros((1, 1), np.float32), np.zeros((1, 1), np.int64), np.zeros(1), 0.0)
     points = np.unique(_lifted(_matrix(sample), longest), axis=0)
     lists = min(most_lists, max(1, total // list_rows), len(points))
     random = np.random.default_rng(0)
@@ -106,24 +112,38 @@ def fit_centroids(vectors: DataFrame, list_rows: int = 400, sample_rows: int = 5
         centroids[some] = np.add.reduceat(points[order], starts) / counts[some, None]
         # An empty list takes over a random point, which splits a crowded region.
         centroids[counts == 0] = points[random.choice(len(points), int((counts == 0).sum()))]
+    spreads = np.bincount(nearest, ((points - centroids[nearest]) ** 2).sum(1), lists) / np.maximum(counts, 1)
     distances = (centroids**2).sum(1) - 2 * centroids @ centroids.T
     np.fill_diagonal(distances, np.inf)
     links = np.argsort(distances, 1)[:, : min(16, max(lists - 1, 1))]
-    return CentroidGraph(centroids, links, float(longest))
+    return CentroidGraph(centroids, links, spreads, float(longest))
 
 
-def _list_of(rows: DataFrame, graph: CentroidGraph, id_name: str, most: int, ratio: float, query: bool) -> DataFrame:
-    """Each vector with the lists whose distance is within ``ratio`` of the closest one's."""
+def _list_of(
+    rows: DataFrame, graph: CentroidGraph, id_name: str, most: int, ratio: float, held: np.ndarray | None = None, least: int = 0
+) -> DataFrame:
+    """Each vector with the lists whose distance is within ``ratio`` of the closest one's.
+
+    For queries, ``held`` has the number of vectors in each list. They get lists that together hold
+    ``least`` vectors, however far those are, and one close to a centroid counts as far from it as
+    the vectors of that list are on average: their neighbours may be in other lists all the same.
+    """
 
     def run(batches):
         for batch in batches if graph.longest else ():
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
                 vectors = _matrix(part.column("embedding"))
-                if query:
+                if held is not None:
                     vectors = vectors * (graph.longest / np.sqrt((vectors**2).sum(1, keepdims=True)))
                 lists, distances = graph.search(_lifted(vectors, graph.longest), most)
-                row, k = np.nonzero(np.isfinite(distances) & (distances <= ratio**2 * distances[:, :1] + 1e-6))
+                closest = distances[:, :1]
+                if held is not None:
+                    closest = np.maximum(closest, graph.spreads[lists[:, :1]])
+                near = distances <= ratio**2 * closest + 1e-6
+                if held is not None:
+                    near |= np.cumsum(held[lists], 1) - held[lists] < least
+                row, k = np.nonzero(np.isfinite(distances) & near)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(id_name).take(pa.array(row)), part.column("embedding").take(pa.array(row)), pa.array(lists[row, k])],
                     [id_name, "embedding", "list"],
@@ -133,21 +153,35 @@ def _list_of(rows: DataFrame, graph: CentroidGraph, id_name: str, most: int, rat
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, copies: int = 3, boundary: float = 1.1, probes: int = 24, reach: float = 1.5
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    copies: int = 3,
+    boundary: float = 1.1,
+    probes: int = 24,
+    reach: float = 1.5,
+    share: float = 0.2,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query, but not itself.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1, ties to the
     smaller id), ``vec_id`` and ``score`` (in double precision). A vector stands in up to ``copies``
     lists whose distance is within ``boundary`` times the closest; a query searches up to
-    ``probes`` lists within ``reach`` times. Unusable vectors take no part (see
+    ``probes`` lists, or the part ``share`` of all lists if that is more, within ``reach`` times, and
+    always enough of them to find ``k`` others. Unusable vectors take no part (see
     ``usable_vectors``), repeated ids count once, and other columns are ignored.
     """
     vectors = usable_vectors(vectors).dropDuplicates(["vec_id"])
     queries = usable_vectors(queries).dropDuplicates(["vec_id"]).withColumnRenamed("vec_id", "query_id")
     graph = fit_centroids(vectors)
-    members = stored(_list_of(vectors, graph, "vec_id", copies, boundary, False), "posting-lists")
-    asked = stored(_list_of(queries, graph, "query_id", probes, reach, True), "probes")
+    members = stored(_list_of(vectors, graph, "vec_id", copies, boundary), "posting-lists")
+    held = np.zeros(len(graph.centroids), np.int64)
+    for row in members.groupBy("list").count().collect():
+        held[row["list"]] = row["count"]
+    least = copies * (k + 1)  # Each vector is there up to ``copies`` times, and the query may be one.
+    enough = int(np.searchsorted(np.cumsum(np.sort(held)), least)) + 1
+    most = max(probes, ceil(share * len(held)), enough)
+    asked = stored(_list_of(queries, graph, "query_id", most, reach, held, least), "probes")
     # How many blocks each list's vectors and queries make: at most one row for each centroid.
     blocks = members.groupBy("list").agg(F.ceil(F.count("*") / _BLOCK_VECTORS).alias("parts"))
     sides = asked.groupBy("list").agg(F.ceil(F.count("*") / _BLOCK_QUERIES).alias("sides"))

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sentiscope.config import new_run_dir
@@ -32,6 +33,32 @@ def test_neighbours_reach_the_recall_of_a_full_search(spark):
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def _table(spark, points):
+    values = pa.FixedSizeListArray.from_arrays(pa.array(points.ravel()), points.shape[1]).cast(pa.list_(pa.float64()))
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": values}))
+
+
+def test_recall_holds_with_several_hundred_lists(spark):
+    points = np.random.default_rng(0).normal(size=(120_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = _table(spark, points)
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(vectors, vectors.where("vec_id % 600 = 0")).collect()}
+    queries = np.arange(0, len(points), 600)
+    scores = points[queries] @ points.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    best = np.argpartition(-scores, 20, 1)[:, :20]
+    recall = np.mean([(q, v) in found for q, own in zip(queries.tolist(), best.tolist()) for v in own])
+    assert len(found) == 20 * len(queries) and recall >= 0.9, recall
+
+
+def test_a_query_in_a_small_list_of_its_own_finds_enough(spark):
+    random = np.random.default_rng(0)
+    points = np.eye(1, 8) + 0.01 * random.normal(size=(900, 8))
+    points[:10] = -np.eye(1, 8) + 1e-5 * random.normal(size=(10, 8))
+    vectors = _table(spark, points)
+    assert nearest_neighbours(vectors, vectors.where("vec_id = 0")).count() == 20
+
+
 @pytest.mark.parametrize("ids", [[], [65535], [7] * 20_000, list(range(100)) * 200])
 def test_coded_ids_come_back(ids):
     assert decode(encode(np.array(ids, np.int64))).tolist() == ids
