@@ -1,15 +1,17 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block element becomes one line. Menus, forms, adverts, reader
-comments and the like become empty lines. The text lengths of neighbouring lines are summed in a
-sliding window. Where the sums surge lies the article; it reaches to the dive points on both
-sides, where a whole window is empty. Of several such stretches the longest is kept.
+comments and the like are left out. Where a page marks its articles, their lines are the text.
+Elsewhere the text lengths of neighbouring lines, less the text of links, are summed in a sliding
+window. The text begins where the sums surge above a threshold, and ends where they dive below it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ from sentiscope.llm.shingles import slices
 from sentiscope.llm.stages import schema_with
 
 WINDOW = 3
+#: Characters in a window from which it is dense, and the part of the page's densest window that
+#: is enough on pages with little text.
+DENSE, DENSE_PART = 80, 0.2
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -32,6 +37,11 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _APART = frozenset("aside button dialog footer form head menu nav select".split())
+#: Elements that set parts of a page apart; paragraphs, lists and tables stand inside them.
+_BOXES = frozenset("article body center div main section".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SENTENCE_END = re.compile(r"""[.!?:;\u2026\u3002\uff01\uff1f]["'\u201c\u201d\u2019\u00bb)\]]*$""")
+_COPYRIGHT = re.compile(r"\W*(?:\u00a9|\(c\) ?\d|copyright\b|all rights reserved)", re.IGNORECASE)
 #: Words in class, id or role attributes of elements that are not part of an article.
 _APART_WORDS = re.compile(
     r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|)(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary"""
@@ -41,24 +51,57 @@ _APART_WORDS = re.compile(
 )
 
 
-def _lines(html: str) -> list[tuple[str, bool, bool]]:
-    """Text of each block in page order, whether it stands in an article element, and whether
-    it belongs to the page; other lines are empty."""
-    lines: list[tuple[str, bool, bool]] = []
+class _Line(NamedTuple):
+    """Text of one block, and how many of its characters are links. ``article`` and ``box`` are the
+    numbers of the innermost such elements around it, 0 if there is none; ``named`` has those of
+    all elements around it whose attributes have words of ``_APART_WORDS``."""
+
+    text: str
+    links: int
+    article: int
+    box: int
+    heading: bool
+    named: tuple[int, ...]
+
+
+class _Open(NamedTuple):
+    """An open element with what holds for the text in it."""
+
+    name: str
+    apart: bool = False
+    link: bool = False
+    article: int = 0
+    box: int = 0
+    heading: bool = False
+    named: tuple[int, ...] = ()
+
+
+def _lines(html: str) -> tuple[list[_Line], set[int]]:
+    """The page's blocks in order, and the numbers of named elements that hold an article."""
+    lines: list[_Line] = []
+    holders: set[int] = set()
     parts: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []  # name, apart from the text, in an article
-    apart = article = False
-    at = 0
+    opened: list[_Open] = []
+    now = page = _Open("")
+    at = links = 0
+
+    def add(text: str) -> None:
+        nonlocal links
+        parts.append(text)
+        if now.link:
+            links += len(" ".join(unescape(text).split()))
 
     def end_line() -> None:
+        nonlocal links
         text = " ".join(unescape("".join(parts)).split())
+        if text and not now.apart:
+            lines.append(_Line(text, min(links, len(text)), now.article, now.box, now.heading, now.named))
         parts.clear()
-        if text:
-            lines.append(("" if apart else text, article, not apart))
+        links = 0
 
-    for tag in _TAG.finditer(html):
+    for number, tag in enumerate(_TAG.finditer(html), 1):
         if tag.start() > at:
-            parts.append(html[at : tag.start()])
+            add(html[at : tag.start()])
         at = tag.end()
         name = tag[3]
         if not name:
@@ -68,49 +111,93 @@ def _lines(html: str) -> list[tuple[str, bool, bool]]:
             parts.append(" ")
         if name in _BLOCKS:
             end_line()
-            if not tag[2] and opened and opened[-1][0] == "p":
+            if not tag[2] and opened and opened[-1].name == "p":
                 opened.pop()
+                now = opened[-1] if opened else page
         if tag[2]:
             for k in range(len(opened) - 1, -1, -1):
-                if opened[k][0] == name:
-                    if name not in _BLOCKS and any(x[0] in _BLOCKS for x in opened[k + 1 :]):
+                if opened[k].name == name:
+                    if name not in _BLOCKS and any(x.name in _BLOCKS for x in opened[k + 1 :]):
                         break
-                    if any(x[1] for x in opened[k:]) and parts:
+                    if parts and any(x.apart or x.named for x in opened[k:]):
                         end_line()
                     del opened[k:]
                     break
         elif name not in _VOID and not tag[4].endswith("/"):
-            away = name in _APART or name == "header" and not article or bool(tag[4] and _APART_WORDS.search(tag[4]))
-            if away and not apart and parts:
+            article = name in ("article", "main")
+            apart = name in _APART or name == "header" and not now.article
+            named = bool(tag[4] and _APART_WORDS.search(tag[4]))
+            if article and not named:
+                holders.update(now.named)
+            named = named and name not in ("html", "body", "article", "main")
+            if (apart or named) and parts:
                 end_line()
-            opened.append((name, apart or away and name not in ("html", "body", "article", "main"), article or name in ("article", "main")))
-        apart, article = opened[-1][1:] if opened else (False, False)
-    parts.append(html[at:])
+            opened.append(
+                _Open(
+                    name,
+                    now.apart or apart,
+                    now.link or name == "a",
+                    number if article else now.article,
+                    number if name in _BOXES else now.box,
+                    now.heading or name in _HEADINGS,
+                    (*now.named, number) if named else now.named,
+                )
+            )
+        now = opened[-1] if opened else page
+    add(html[at:])
     end_line()
-    return lines
+    return lines, holders
+
+
+def _dense_lines(lines: list[_Line]) -> list[_Line]:
+    """The lines between surge and dive points of the window sums."""
+    own = np.array([len(x.text) - x.links for x in lines])
+    sums = np.convolve(own, np.ones(WINDOW, int))[WINDOW // 2 :][: len(lines)]
+    least = min(DENSE, DENSE_PART * sums.max())
+    if not least:
+        return []
+
+    def stray(i: int, inner: int) -> bool:
+        """Whether a line at the end of a stretch is only there for the long line next to it."""
+        line = lines[i]
+        if _COPYRIGHT.match(line.text):
+            return True
+        if line.heading:
+            return i > inner
+        if line.box != lines[inner].box:
+            return own[i] < least / 2
+        return own[i] < least / WINDOW and not _SENTENCE_END.search(line.text)
+
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], sums >= least, [False]]).astype(int))).tolist()
+    stretches: list[tuple[int, int]] = []
+    for start, end in zip(edges[::2], edges[1::2]):
+        start += stray(start, min(start + 1, end - 1))
+        end -= end > start and stray(end - 1, max(end - 2, start))
+        if start >= end:
+            continue
+        # A heading may be followed by short lines, such as a date.
+        above = [i for i in range(max(0, start - WINDOW), start) if lines[i].heading and lines[i].box == lines[start].box]
+        start = above[0] if above else start
+        # Short lines between two stretches, such as a list, belong to the text around them.
+        if stretches and len({x.box for x in lines[stretches[-1][1] - 1 : start + 1]}) == 1:
+            start = stretches.pop()[0]
+        stretches.append((start, end))
+    kept = sorted({i for start, end in stretches for i in range(start, end)})
+    return [lines[i] for i in kept]
 
 
 def main_text(html: str) -> str:
-    """The article of one page: its blocks joined by newlines; empty if there is none."""
-    lines = _lines(html)
-    marked = any(text and inside for text, inside, _ in lines)
-    texts: list[str] = []
-    for text, inside, _ in lines:
-        if inside or not marked:
-            # What interrupts an article is one empty line, however long it is.
-            if text or (texts and texts[-1]):
-                texts.append(text)
-        else:
-            texts += [""] * WINDOW
-    lengths = np.array([0, *map(len, texts), 0])
-    sums = np.convolve(lengths, np.ones(WINDOW, int))[1:-1] if len(texts) else lengths
-    filled = np.concatenate([[False], sums[: len(texts)] > 0, [False]])
-    edges = np.flatnonzero(np.diff(filled.astype(int)))
-    stretches = [(sum(map(len, texts[a:b])), -a, b) for a, b in zip(edges[::2], edges[1::2])]
-    if not stretches:
-        return ""
-    _, start, end = max(stretches)
-    return "\n".join(filter(None, texts[-start:end]))
+    """The main text of one page: its blocks joined by newlines; empty if there is none."""
+    lines, _ = _lines(html)
+    lines = [x for x in lines if not x.named]
+    marked = [x for x in lines if x.article]
+    if not marked:
+        return "\n".join(x.text for x in (_dense_lines(lines) if lines else []))
+    sizes = Counter()
+    for x in marked:
+        sizes[x.article] += len(x.text)
+    longest = sizes.most_common(1)[0][0]
+    return "\n".join(x.text for x in marked if x.article == longest)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

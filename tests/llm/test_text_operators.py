@@ -7,7 +7,7 @@ import numpy as np
 from sentiscope.llm.decontamination import find_benchmark_items, without_benchmark_items
 from sentiscope.llm.language import fit_language_model, identify_languages
 from sentiscope.llm.line_dedup import PerfectHash, drop_repeated_lines
-from sentiscope.llm.main_text import extract_main_text
+from sentiscope.llm.main_text import extract_main_text, main_text
 from sentiscope.llm.quality import fit_quality_model, score_quality
 from sentiscope.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -82,6 +82,17 @@ def test_page_texts(spark):
     assert found == {1: ("Head & more\nA bold line\nx", 25), 2: ("", 0), 3: ("", 0), 4: ("", 0), 5: ("one\ntwo", 7)}
 
 
+def test_pages_without_article_elements_lose_what_surrounds_the_text():
+    long = "A sentence of the article with quite a few words in it. " * 4
+    text = ["Title", "By Jane", long.strip(), "one", "two", "three", "four", long.strip(), "They left."]
+    story = f"<h1>Title</h1><p>By Jane</p><p>{long}</p><ul><li>one<li>two<li>three<li>four</ul><p>{long}</p><p>They left.</p>"
+    before, after = ("Home", "News", "We use cookies on this site."), ("Copyright 2020 Example. All rights reserved.", "Terms")
+    for tag in ("div", "p"):
+        around = ["".join(f"<{tag}>{x}</{tag}>" for x in part) for part in (before, after)]
+        assert main_text(f"<body>{around[0]}<div>{story}</div>{around[1]}</body>").split("\n") == text
+    assert main_text(f"<p><a>{long}</a></p>") == ""
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     # Made-up texts: "vile" marks the toxic ones, runs of symbols the bad ones.
     random.seed(1)
