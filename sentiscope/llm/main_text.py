@@ -186,18 +186,37 @@ def _dense_lines(lines: list[_Line]) -> list[_Line]:
     return [lines[i] for i in kept]
 
 
+def _without_named(lines: list[_Line], holders: set[int]) -> list[_Line]:
+    """The lines outside the elements that their attributes call menus, adverts or the like.
+
+    An element that holds an article or most of the page's text is none of these, whatever it is
+    called: ``no-sidebar`` may stand on the element around the whole page.
+    """
+    sizes: Counter[int] = Counter()
+    for x in lines:
+        for number in x.named:
+            sizes[number] += len(x.text)
+    half = sum(len(x.text) for x in lines) / 2
+    out = {number for number, size in sizes.items() if size <= half and number not in holders}
+    return [x for x in lines if out.isdisjoint(x.named)]
+
+
 def main_text(html: str) -> str:
-    """The main text of one page: its blocks joined by newlines; empty if there is none."""
-    lines, _ = _lines(html)
-    lines = [x for x in lines if not x.named]
+    """The main text of one page: its blocks joined by newlines; empty if there is none.
+
+    All articles of a page count, but for those that are mostly links, such as teasers, if there
+    are others.
+    """
+    lines = _without_named(*_lines(html))
     marked = [x for x in lines if x.article]
-    if not marked:
-        return "\n".join(x.text for x in (_dense_lines(lines) if lines else []))
-    sizes = Counter()
-    for x in marked:
-        sizes[x.article] += len(x.text)
-    longest = sizes.most_common(1)[0][0]
-    return "\n".join(x.text for x in marked if x.article == longest)
+    if marked:
+        own: Counter[int] = Counter()
+        for x in marked:
+            own[x.article] += len(x.text) - 2 * x.links
+        lines = [x for x in marked if own[x.article] >= 0] or marked
+    elif lines:
+        lines = _dense_lines(lines)
+    return "\n".join(x.text for x in lines)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

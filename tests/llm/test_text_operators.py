@@ -93,6 +93,14 @@ def test_pages_without_article_elements_lose_what_surrounds_the_text():
     assert main_text(f"<p><a>{long}</a></p>") == ""
 
 
+def test_articles_stay_whole_whatever_surrounds_them():
+    long = "A sentence of the article with quite a few words in it. " * 4
+    assert main_text(f'<div class="content no-sidebar"><article><p>{long}</p></article></div>') == long.strip()
+    assert main_text(f'<div id="with-sidebar"><p>{long}</p><div class="menu">Home</div></div>') == long.strip()
+    parts = f"<article><p>{long}</p></article><div>Buy now</div><article><p>The end.</p></article>"
+    assert main_text(parts) == f"{long.strip()}\nThe end."
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     # Made-up texts: "vile" marks the toxic ones, runs of symbols the bad ones.
     random.seed(1)
