@@ -23,8 +23,14 @@ from sentiscope.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep texts mostly in one language: those without letters go, and those of which no
-    language has half of the letters."""
-    found = identify_languages(docs, fit_language_model(docs))
+    language has half of the letters.
+
+    Languages are learnt from the documents' own labels. Without any, every text with letters stays.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where("lang_pred != 'und' and score >= 0.5").select(*docs.columns)
 
 

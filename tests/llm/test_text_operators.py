@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import known_language
 from sentiscope.llm.decontamination import find_benchmark_items, without_benchmark_items
 from sentiscope.llm.language import fit_language_model, identify_languages
 from sentiscope.llm.line_dedup import PerfectHash, drop_repeated_lines
@@ -71,6 +72,12 @@ def test_languages_and_spans(spark):
     assert tests[1][1][start : start + length] == english.strip()
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "the house and the garden", None), (2, "дом", None), (3, "12 !", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_page_texts(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><header>Site</header><nav><a>menu</a></nav>"
