@@ -2,8 +2,8 @@
 
 For every item, windows of as many words as the item has slide over the documents. A window's
 SimHash fingerprint is looked up among the items' fingerprints with a multi-index: the 64 bits
-are cut into 8 blocks of 8 bits, and by the pigeonhole principle every fingerprint within 15
-bits agrees with the window's in some block but for one bit at most. What is found is verified
+are cut into 8 blocks of 8 bits, and by the pigeonhole principle every fingerprint within 23
+bits agrees with the window's in some block but for two bits at most. What is found is verified
 by the exact similarity of the shingles of five words, each weighted by how often it occurs.
 
 A window that shares no shingle with any item has similarity 0, so only windows around shared
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from sentiscope.llm.shingles import U64, shingle_hashes, slices, word_hashes
 
-SHINGLE, RADIUS = 5, 15
+SHINGLE, RADIUS = 5, 23
+#: All ways to change up to two bits of a block.
+_CHANGES = sorted({1 << a | 1 << b for a in range(8) for b in range(8)} | {0})
 _BLOCK_ITEMS = 20_000
 
 
@@ -42,16 +44,20 @@ class ItemIndex:
         table = sorted(pairs)
         self.known = np.array([h for h, _ in table], U64)
         self.known_sizes = np.array([n for _, n in table], np.int64)
-        self.near: dict[tuple[int, int], list[int]] = {}
+        # By number of words, block and the block's value.
+        self.near: dict[tuple[int, int, int], list[int]] = {}
         for i in long_enough.tolist():
             for block in range(8):
                 own = int(self.prints[i]) >> 8 * block & 255
-                for value in (own, *(own ^ 1 << k for k in range(8))):
-                    self.near.setdefault((block, value), []).append(i)
-
-    def within_radius(self, fingerprint: int) -> set[int]:
-        """All items whose fingerprint differs in at most ``RADIUS`` bits."""
-        found = {i for block in range(8) for i in self.near.get((block, fingerprint >> 8 * block & 255), ())}
+                for change in _CHANGES:
+                    self.near.setdefault((int(self.sizes[i]), block, own ^ change), []).append(i)
+        self.all_sizes = sorted({int(self.sizes[i]) for i in long_enough})
+
+    def within_radius(self, fingerprint: int, size: int, whole: bool) -> set[int]:
+        """All items of ``size`` words whose fingerprint differs in at most ``RADIUS`` bits; for a
+        window that is the ``whole`` document, longer items too."""
+        sizes = [n for n in self.all_sizes if n >= size] if whole else [size]
+        found = {i for n in sizes for block in range(8) for i in self.near.get((n, block, fingerprint >> 8 * block & 255), ())}
         return {i for i in found if (int(self.prints[i]) ^ fingerprint).bit_count() <= RADIUS}
 
 
@@ -89,9 +95,7 @@ def _find(index: ItemIndex, words: np.ndarray, runs: np.ndarray, least: float) -
     prints = _fingerprints(_cumulated(words[low:high]), starts - low, sizes)
     best: dict[int, tuple[float, int, int]] = {}
     for start, size, fingerprint in zip(starts.tolist(), sizes.tolist(), prints.tolist()):
-        for item in index.within_radius(fingerprint):
-            if size != min(index.sizes[item], len(words)):
-                continue
+        for item in index.within_radius(fingerprint, size, size == len(words)):
             own = np.unique(runs[start : start + size - SHINGLE + 1], return_counts=True)
             similarity = _similarity(own, index.shingles[item])
             if similarity >= least and similarity > best.get(item, (0.0,))[0]:

@@ -58,6 +58,16 @@ def test_finds_items_with_changed_case_and_one_changed_word(spark):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_finds_all_items_with_changed_words_at_the_end(spark):
+    random.seed(7)
+    some = lambda k: [f"w{random.randrange(10**6)}" for _ in range(k)]
+    items = [some(59) for _ in range(400)]
+    docs = [(k, " ".join([*item[:-6], *some(26)]), None) for k, item in enumerate(items)]
+    items = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = find_benchmark_items(spark.createDataFrame(docs, DOCS), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(400)]
+
+
 def test_languages_and_spans(spark):
     english, french = "the house and the garden with some trees ", "la maison et le jardin avec quelques arbres "
     russian = "дом и сад с деревьями "
