@@ -31,11 +31,13 @@ def read_definition(path: str) -> str:
 
 
 class WordEncoder:
-    """Encodes texts as the given tokenizer does, without adding special tokens."""
+    """Encodes texts as the given tokenizer does, without adding special tokens.
+
+    A special token that is written out in a text gets its special id, as the tokenizer gives it.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
         self._endings: dict[str, bytes] = {"": b""}
         self._merges = self._tokenizer.model.tokenize

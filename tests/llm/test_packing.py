@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from sentiscope.llm.packing import best_two_fit, pack, token_pieces, token_sequences
 from sentiscope.llm.tokens import WordEncoder, read_definition
 
-ODD = ["", " ", "  a", "a  b   c ", "a.\n\n b", "it's, 'll. don't.. x'", "İ. Σ! é, 中文", "<|endoftext|> a", "x" * 5000]
+ODD = ["", " ", "  a", "a  b   c ", "a.\n\n b", "it's, 'll. don't.. x'", "İ. Σ! é, 中文", "<|endoftext|> a", "a <|endoftext|> b<|endoftext|>c d <|endoftext|>", "x" * 5000]
 
 
 def _definition(name):
@@ -17,8 +17,7 @@ def _definition(name):
 
 def test_words_get_the_ids_of_whole_texts():
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        whole = Tokenizer.from_str(_definition(name))
-        whole.encode_special_tokens = True
+        whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
         for text, ids in zip(ODD, WordEncoder(_definition(name)).encode(ODD)):
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
