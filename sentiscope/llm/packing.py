@@ -11,6 +11,8 @@ each length and looks up the place of every piece.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -24,32 +26,44 @@ from sentiscope.llm.tokens import encoder
 _GROUP_ROWS = 20_000
 
 
-def token_pieces(docs: DataFrame, definition: str, end_id: int, size: int = 1024) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, end_id: int, size: int = 1024, checksums: bool = False) -> DataFrame:
     """Token ids of every document, with ``end_id`` appended, in pieces of at most ``size``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
-    and ``ids`` (little-endian unsigned 32-bit). Only longer documents are cut, and only their
-    first piece is shorter than ``size``. A null text counts as empty: one piece with the end id.
+    and ``ids`` (little-endian unsigned 32-bit) or, with ``checksums``, their CRC-32 as
+    ``ids_crc32`` instead. Only longer documents are cut, and only their first piece is shorter than
+    ``size``. A null text counts as empty: one piece with the end id.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], np.uint32)
 
     def run(batches):
-        encode = encoder(definition).encode
+        encode = encoder(definition).ids_of
         for batch in batches:
             for start, texts in slices(batch.column("text")):
-                rows = []
-                doc_ids = batch.column("doc_id").slice(start, len(texts)).to_pylist()
-                for doc_id, ids in zip(doc_ids, encode([t or "" for t in texts.to_pylist()])):
-                    ids += end
-                    total = len(ids) // 4
-                    edges = [0, *range((total - 1) % size + 1, total + 1, size)]
-                    rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                ids, offsets = encode(texts)
+                ids = np.insert(ids, offsets[1:], end)
+                totals = np.diff(offsets) + 1
+                pieces = -(-totals // size)
+                doc = np.repeat(np.arange(len(totals)), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                after = (np.repeat(pieces, pieces) - piece - 1) * size
+                length = np.where(piece == 0, totals[doc] - after, size)
+                ends = np.cumsum(length)
+                data = memoryview(np.ascontiguousarray(ids)).cast("B")
+                own = [data[4 * a : 4 * b] for a, b in zip((ends - length).tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["doc_id", "piece", "start", "length", "ids"],
+                    [
+                        batch.column("doc_id").slice(start, len(texts)).take(pa.array(doc)),
+                        pa.array(piece.astype(np.int32)),
+                        pa.array(totals[doc] - after - length),
+                        pa.array(length),
+                        pa.array(map(zlib.crc32, own), pa.int64()) if checksums else pa.array(own, pa.binary()),
+                    ],
+                    ["doc_id", "piece", "start", "length", "ids_crc32" if checksums else "ids"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
+    last = "ids_crc32 long" if checksums else "ids binary"
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, piece int, start long, length long, {last}")
 
 
 def best_two_fit(counts: np.ndarray) -> list[tuple[list[int], int]]:

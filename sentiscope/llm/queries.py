@@ -16,9 +16,11 @@ from sentiscope.llm.near_duplicates import near_duplicates
 from sentiscope.llm.neighbours import nearest_neighbours
 from sentiscope.llm.packing import pack, token_pieces
 from sentiscope.llm.quality import fit_quality_model, score_quality
+from sentiscope.llm.simhash import simhash_groups
 from sentiscope.llm.token_files import read_token_files, write_token_files
 from sentiscope.llm.tokens import read_definition
 from sentiscope.llm.toxicity import fit_toxicity_model, score_toxicity
+from sentiscope.llm.vector_codes import compress_vectors
 from sentiscope.sources.tables import read_table
 
 
@@ -30,8 +32,7 @@ def tokenizer_file(name: str) -> str:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 1024 tokens."""
     definition = read_definition(tokenizer_file("byte_bpe_50k.json"))
-    pieces = token_pieces(read_table(spark, tables, "documents"), definition, end_id=2)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(token_pieces(read_table(spark, tables, "documents"), definition, end_id=2, checksums=True))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,9 +102,19 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def simhash_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash fingerprints and groups of all documents, over shingles of four words."""
+    return simhash_groups(read_table(spark, tables, "documents"), size=4)
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """A code of 16 parts for every embedding, and how far it is from the embedding."""
+    return compress_vectors(read_table(spark, tables, "embeddings"))
+
+
 def token_files_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place and digest in token files, read back after writing them."""
     definition = read_definition(tokenizer_file("word_bpe_49k.json"))
     folder = new_run_dir(spark, "tokens")
     files = write_token_files(read_table(spark, tables, "documents"), definition, 1, folder)
-    return read_token_files(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return read_token_files(spark, files, checksums=True)

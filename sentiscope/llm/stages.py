@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sentiscope.config import new_run_dir
@@ -22,3 +23,26 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def schema_with(df: DataFrame, columns: list[str], added: str) -> StructType:
     """The schema of some columns of ``df`` followed by those that the DDL text ``added`` lists."""
     return StructType([*(df.schema[c] for c in columns), *StructType.fromDDL(added)])
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: str, most: int = 200_000) -> DataFrame:
+    """``rows`` joined with their row of ``table``, which has each ``key`` once and its number ``n`` of rows.
+
+    The most frequent keys, at most ``most``, are broadcast, so that no task gets all rows of a
+    frequent key; the others are joined by a shuffle. ``table`` should be stored: it is read
+    several times. Rows whose key is null or not in ``table`` are left out.
+    """
+    level = F.floor(F.log2("n") * 8).cast("int")
+    sizes = sorted(table.where("n > 0").groupBy(level.alias("level")).count().collect(), reverse=True)
+    least, held = (sizes[0].level + 1 if sizes else 0), 0
+    for size in sizes:
+        held += size["count"]
+        if held > most:
+            break
+        least = size.level
+    frequent = F.broadcast(table.where(level >= least))
+    found = rows.join(frequent, key)
+    if held <= most:
+        return found
+    others = rows.join(frequent.select(key), key, "left_anti").join(table.where(level < least), key)
+    return found.unionByName(others)

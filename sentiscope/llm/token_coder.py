@@ -50,8 +50,8 @@ class _Model:
 
     def __init__(self, blocks: int):
         self.cumulated = np.tile(_EVEN, (blocks * 2 * (_CONFIDENCE + 1) ** 2, 1))
-        self.followers = np.zeros((2, blocks * _SLOTS), np.int64)
-        self.sure = np.zeros((2, blocks * _SLOTS), np.int64)
+        self.followers = np.zeros((2, blocks * _SLOTS), np.uint16)
+        self.sure = np.zeros((2, blocks * _SLOTS), np.uint8)
         self.last = np.zeros((2, blocks), np.int64)
         self.rows = np.arange(blocks)
 

@@ -25,7 +25,7 @@ from sentiscope.llm.token_coder import MAX_ID, decode, encode
 from sentiscope.llm.tokens import encoder
 
 MAGIC = 0x314B4F54
-_CHUNK_IDS = 4_000_000
+_CHUNK_IDS = 2_000_000
 
 
 def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -62,36 +62,31 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
     rows that repeat an id follow each other. Returns one row per file: ``path``, ``first_doc``,
     ``docs`` and ``tokens``. Ids must be at most 65,535. An empty table writes no files.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches):
         files, root = _file_system(folder)
         name, first, docs_written, tokens = f"{uuid.uuid4().hex}.tokens", None, 0, 0
         files.create_dir(root)
-        waiting: list[tuple[int, bytes]] = []
-        size = 0
+        waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def write() -> None:
-            nonlocal waiting, size, docs_written, tokens
-            ids = np.frombuffer(b"".join(x for _, x in waiting), "<u4")
-            if len(ids) and ids.max() > MAX_ID:
+            nonlocal waiting, docs_written, tokens
+            doc_ids, counts, ids = map(np.concatenate, zip(*waiting))
+            if ids.max() > MAX_ID:
                 raise ValueError(f"token ids above {MAX_ID} don't fit this format")
-            counts = np.array([len(x) // 4 for _, x in waiting])
-            out.write(chunk_bytes(np.array([i for i, _ in waiting]), counts, ids.astype(np.int64)))
-            docs_written, tokens = docs_written + len(waiting), tokens + len(ids)
-            waiting, size = [], 0
+            waiting = []
+            out.write(chunk_bytes(doc_ids, counts, ids))
+            docs_written, tokens = docs_written + len(doc_ids), tokens + len(ids)
 
         out = None
-        encode_texts = encoder(definition).encode
+        encode_texts = encoder(definition).ids_of
         for batch in batches:
             for start, texts in slices(batch.column("text")):
                 out = out or files.open_output_stream(f"{root}/{name}")
-                doc_ids = batch.column("doc_id").slice(start, len(texts)).to_pylist()
-                first = doc_ids[0] if first is None else first
-                for doc_id, ids in zip(doc_ids, encode_texts([t or "" for t in texts.to_pylist()])):
-                    waiting.append((doc_id, ids + end))
-                    size += len(ids) // 4 + 1
-                if size >= _CHUNK_IDS:
+                doc_ids = batch.column("doc_id").slice(start, len(texts)).to_numpy()
+                first = int(doc_ids[0]) if first is None else first
+                ids, offsets = encode_texts(texts)
+                waiting.append((doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
+                if sum(len(ids) for *_, ids in waiting) >= _CHUNK_IDS:
                     write()
         if out:
             if waiting:
@@ -104,11 +99,12 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
     return stored(ordered.mapInArrow(run, "path string, first_doc long, docs long, tokens long"), "token-files").orderBy("first_doc")
 
 
-def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+def read_token_files(spark: SparkSession, files: DataFrame, checksums: bool = False) -> DataFrame:
     """The documents in the files that ``write_token_files`` listed.
 
     Returns ``doc_id``, ``start`` (the number of tokens of all documents before it), ``n_tokens``
-    and ``ids`` (little-endian unsigned 32-bit).
+    and ``ids`` (little-endian unsigned 32-bit) or, with ``checksums``, their CRC-32 as ``ids_crc32``
+    instead.
     """
     listed = sorted(files.select("first_doc", "path", "tokens").collect())
     starts = np.cumsum([0, *(row.tokens for row in listed)]).tolist()
@@ -121,13 +117,14 @@ def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
                 with system.open_input_stream(name) as file:
                     for doc_ids, counts, ids in read_chunks(file):
                         ends = np.cumsum(counts, dtype=np.int64)
-                        data = ids.astype("<u4").tobytes()
+                        data = memoryview(ids.astype("<u4").tobytes())
                         own = [data[4 * (b - n) : 4 * b] for b, n in zip(ends.tolist(), counts.tolist())]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(doc_ids), pa.array(start + ends - counts), pa.array(counts.astype(np.int64)), pa.array(own, pa.binary())],
-                            ["doc_id", "start", "n_tokens", "ids"],
+                            [pa.array(doc_ids), pa.array(start + ends - counts), pa.array(counts.astype(np.int64)), pa.array(map(zlib.crc32, own), pa.int64()) if checksums else pa.array(own, pa.binary())],
+                            ["doc_id", "start", "n_tokens", "ids_crc32" if checksums else "ids"],
                         )
                         start += int(ends[-1])
 
     paths = spark.createDataFrame(rows, "path string, start long").repartition(max(len(rows), 1))
-    return paths.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    last = "ids_crc32 long" if checksums else "ids binary"
+    return paths.mapInArrow(run, f"doc_id long, start long, n_tokens long, {last}")
