@@ -55,7 +55,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Which tokens of which document stand where in sequences of 1024 tokens."""
     definition = read_definition(tokenizer_file("byte_bpe_50k.json"))
-    return pack(token_pieces(docs, definition, end_id=2).drop("ids"))
+    return pack(token_pieces(docs, definition, end_id=2, checksums=True).drop("ids_crc32"))
 
 
 STAGES = [
