@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiscope.config import new_run_dir
+from sentiscope.llm.alignment import align_tokens, with_link_counts
 from sentiscope.llm.decontamination import find_benchmark_items
 from sentiscope.llm.language import fit_language_model, identify_languages
 from sentiscope.llm.line_dedup import drop_repeated_lines
@@ -112,6 +113,16 @@ def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
     return compress_vectors(read_table(spark, tables, "embeddings"))
 
 
+def aligned_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    definition = read_definition(tokenizer_file("byte_bpe_50k.json"))
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = with_link_counts(align_tokens(read_table(spark, tables, "documents"), definition, model, checksums=True))
+    first = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return aligned.select(*first, "n_overlaps", "n_shared")
+
+
 def token_files_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place and digest in token files, read back after writing them."""
     definition = read_definition(tokenizer_file("word_bpe_49k.json"))

@@ -81,9 +81,10 @@ class PieceMemo:
         return values
 
 
-def gathered(values: list[bytes], numbers: pa.Array, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def gathered(values: list[bytes] | pa.Array, numbers: pa.Array, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of all pieces in a row as bytes, and the texts' offsets in them."""
-    taken = pa.array(values, pa.large_binary()).take(numbers)
+    values = values if isinstance(values, pa.Array) else pa.array(values, pa.large_binary())
+    taken = values.take(numbers)
     _, offsets, data = taken.buffers()
     offsets = np.frombuffer(offsets, np.int64)[: len(taken) + 1]
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets[firsts]
@@ -132,6 +133,14 @@ class WordEncoder:
                 ids[k] = found
         return ids
 
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of pieces that ``cut_pieces`` gave, as unsigned 32-bit integers."""
+        return self._remembered(pieces)
+
+    def vocabulary(self) -> dict[int, str]:
+        """The entries of the vocabulary by id."""
+        return {k: entry for entry, k in self._tokenizer.get_vocab(with_added_tokens=False).items()}
+
     def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts (null: empty) in a row, and the texts' offsets in them."""
         pieces, numbers, firsts = cut_pieces(texts)

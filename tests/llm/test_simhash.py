@@ -1,5 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
+import re
+
 import numpy as np
 import pytest
 import xxhash
@@ -8,7 +10,7 @@ from sentiscope.llm import simhash
 
 
 def _plain_fingerprint(text):
-    words = (text or "").encode().lower().decode().split()
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())
     shingles = [" ".join(words[k : k + 4]) for k in range(max(len(words) - 3, 1))] if words else []
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
@@ -37,7 +39,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
             for at in random.integers(0, 300, k // 2):
                 own[at] = str(random.choice(words))
             texts.append("  ".join(own))
-    texts += ["", None, " \n", "one", "ONE", "two words", texts[0].upper(), "É a b c", "long text " * 80_000]
+    texts += ["", None, " \n", "one", "ONE", "two words", texts[0].upper(), "É a\u00a0b c", "long text " * 80_000]
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, fingerprint int")
     found = sorted(simhash.simhash_groups(docs, size=4).collect())
     marks = [_plain_fingerprint(t) for t in texts[:-1]]
