@@ -92,7 +92,7 @@ class Aligner:
         self._lengths = [np.array(list(map(len, values))) for values in (a, b)]
         # Every id with each sign that may follow it.
         self._texts = pa.array([f"{k}{sign}".encode() for n, end in ((len(a), "|"), (len(b), ";")) for sign in ("," + end) for k in range(n)], pa.large_binary())
-        self.pieces = PieceMemo(self._aligned)
+        self.pieces = PieceMemo(self._aligned, 100_000)
 
     def _ids(self, pieces: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both tokenizers, and where each piece's ids start."""

@@ -28,8 +28,10 @@ from sentiscope.llm.shingles import byte_buffer
 
 _PLAIN_WORD = re.compile(rb" ([A-Za-z]+)([.,;:!?%&*#$|]*)")
 _PROBES = ("the", "The", "XYZ", "qwrtzp", "Internationalisation")
-#: Pieces that a worker remembers, and the longest of them in bytes.
-_REMEMBERED, _LONGEST = 300_000, 64
+#: Pieces that a worker remembers for each use, and the longest of them in bytes.
+_REMEMBERED, _LONGEST = 150_000, 64
+#: New pieces that are encoded at once.
+_AT_ONCE = 10_000
 
 # A space or line break may be cut off if no white space is next to it. Characters of white space outside
 # ASCII start with one of four bytes, and their last byte but one is one of four others.
@@ -67,15 +69,19 @@ def cut_pieces(texts: pa.Array) -> tuple[list[bytes], pa.Array, np.ndarray]:
 class PieceMemo:
     """What ``compute`` returns for pieces, remembered within bounds while the worker lives."""
 
-    def __init__(self, compute: Callable[[list[bytes]], list]):
+    def __init__(self, compute: Callable[[list[bytes]], list], most: int = _REMEMBERED):
         self._compute = compute
+        self._most = most
         self._known: dict[bytes, object] = {}
 
     def __call__(self, pieces: list[bytes]) -> list:
-        if len(self._known) > _REMEMBERED:
+        if len(self._known) > self._most:
             self._known.clear()
         new = [piece for piece in pieces if piece not in self._known]
-        found = dict(zip(new, self._compute(new))) if new else {}
+        found = {}
+        for start in range(0, len(new), _AT_ONCE):
+            some = new[start : start + _AT_ONCE]
+            found.update(zip(some, self._compute(some)))
         values = [found[piece] if piece in found else self._known[piece] for piece in pieces]
         self._known.update((piece, value) for piece, value in found.items() if len(piece) <= _LONGEST)
         return values
@@ -127,15 +133,13 @@ class WordEncoder:
                 ids[k] = stems[stem] + self._endings[ending]
             else:
                 others.append(k)
-        for start in range(0, len(others), 10_000):
-            some = others[start : start + 10_000]
-            for k, found in zip(some, self._encoded([pieces[k].decode() for k in some])):
-                ids[k] = found
+        for k, found in zip(others, self._encoded([pieces[k].decode() for k in others])):
+            ids[k] = found
         return ids
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of pieces that ``cut_pieces`` gave, as unsigned 32-bit integers."""
-        return self._remembered(pieces)
+        return self._ids(pieces)
 
     def vocabulary(self) -> dict[int, str]:
         """The entries of the vocabulary by id."""
