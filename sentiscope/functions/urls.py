@@ -119,3 +119,9 @@ def resolve(base: Column, ref: Column) -> Column:
     return F.when(ref.rlike(_HAS_SCHEME) | ~base.rlike(_ABSOLUTE), ref).otherwise(
         F.concat(scheme, F.lit(":"), host, target, kept_query, fragment)
     )
+
+
+def resolved_links(base: Column, refs: Column) -> Column:
+    """The valid absolute links of an array column after resolving its non-empty entries
+    against the page URL ``base``, in order, repeats kept."""
+    return valid_links(F.transform(F.filter(refs, lambda ref: ref != ""), lambda ref: resolve(base, ref)))

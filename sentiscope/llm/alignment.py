@@ -175,7 +175,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, checksums: bool
     def run(batches):
         align = _aligner(definition, model)
         for batch in batches:
-            for start, texts in slices(batch.column("text"), 2 << 20):
+            for start, texts in slices(batch.column("text"), 1 << 20):
                 filled = pc.fill_null(texts.cast(pa.large_string()), "")
                 pieces, numbers, firsts = cut_pieces(pc.binary_join_element_wise(_EMPTY, filled, _SPACE))
                 found = align.pieces(pieces)

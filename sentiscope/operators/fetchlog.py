@@ -141,6 +141,12 @@ def latest_fetch_per_url(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def latest_success_ids(snapshot: DataFrame) -> DataFrame:
+    """(url, fetch_id) of each compared URL's latest status-200 row, without touching bodies."""
+    ok = snapshot.filter(F.col("status") == 200).select(canonical_url(F.col("url")).alias("url"), "fetched_at", "fetch_id")
+    return latest_by(ok, "url", ["fetched_at", "fetch_id"], []).select("url", "fetch_id")
+
+
 def latest_success(snapshot: DataFrame, payload: list[str]) -> DataFrame:
     """Per compared URL, its latest status-200 row (``url_c`` plus ``payload``)."""
     ok = snapshot.filter(F.col("status") == 200).withColumn("url_c", canonical_url(F.col("url")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiscope.functions.html import article_texts, parsed_page
-from sentiscope.functions.urls import canonical_url, is_valid_link, resolve, url_host, valid_links
+from sentiscope.functions.urls import canonical_url, is_valid_link, resolve, resolved_links, url_host, valid_links
 from sentiscope.operators.fetchlog import latest_success
 
 
@@ -45,15 +45,19 @@ def with_parse(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_p", parsed_page(F.when(is_html(), F.col("html"))))
 
 
-def content_records(pages: DataFrame, keep: tuple[str, ...] = ("fetch_id", "url")) -> DataFrame:
+def content_records(
+    pages: DataFrame, keep: tuple[str, ...] = ("fetch_id", "url"), resolve_relative: bool = False
+) -> DataFrame:
     """One content record per response row: title, meta, valid absolute links, error.
 
-    HTML without a ``<title>`` gets ``error = 'no_title'`` and null content; resources get
+    With ``resolve_relative``, links are resolved against the page's URL first, so relative ones
+    count too. HTML without a ``<title>`` gets ``error = 'no_title'`` and null content; resources get
     title = URL, meta = content type ('' if none) and no links.
     """
     parsed = with_parse(pages)
     html = is_html()
     no_title = html & F.col("_p.title").isNull()
+    links = resolved_links(F.col("url"), F.col("_p.hrefs")) if resolve_relative else valid_links(F.col("_p.hrefs"))
     return parsed.select(
         *keep,
         F.when(~html, F.col("url")).when(~no_title, F.col("_p.title")).alias("title"),
@@ -61,7 +65,7 @@ def content_records(pages: DataFrame, keep: tuple[str, ...] = ("fetch_id", "url"
         .when(~no_title, F.col("_p.meta"))
         .alias("meta"),
         F.when(~html, F.array().cast("array<string>"))
-        .when(~no_title, valid_links(F.col("_p.hrefs")))
+        .when(~no_title, links)
         .alias("urls"),
         F.when(no_title, F.lit("no_title")).alias("error"),
     )
