@@ -1,9 +1,8 @@
 """HTML parsing as Arrow-batched pandas UDFs.
 
 Spark has no tolerant HTML parser (``xpath`` needs well-formed XML, and stored pages have
-unclosed tags, ``</p>`` inside scripts and no ``</html>``), so each page is parsed on the
-executors with the standard library's ``html.parser``. The parser is a small per-row
-helper; everything around it -- choosing the latest response, validating and comparing
+unclosed tags, ``</p>`` inside scripts and no ``</html>``), so each page is passed over once by a
+few regular expressions on the executors. The parser is a small per-row helper; everything around it -- choosing the latest response, validating and comparing
 links, joining, grouping -- stays in Spark expressions.
 
 Parsing follows what a browser-tolerant parser shows a user:
@@ -21,7 +20,6 @@ from __future__ import annotations
 import re
 import sys
 from html import unescape
-from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -41,9 +39,19 @@ PAGE_SCHEMA = T.StructType(
     ]
 )
 
+# Elements whose content is plain text up to their end tag; that of the others isn't shown.
 _PLAIN_TEXT = ("title", "textarea")
-# Newer parsers read these elements as plain text by themselves, and decode their entities.
-_PARSER_KNOWS_PLAIN_TEXT = hasattr(HTMLParser, "RCDATA_CONTENT_ELEMENTS")
+_HIDDEN = ("script", "style")
+_END_OF = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in _PLAIN_TEXT + _HIDDEN}
+
+# A tag from '<' to '>'. Only a quoted value may hold a '>'; without its closing quote it reaches to the
+# end of the page. No part gives back what it took, so a tag is passed over once.
+_TAG = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(>?)"""
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=>][^\s/=>]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+""")
+_EMPTY_COMMENT = re.compile("-?>")
+_COMMENT_END = re.compile(r"--!?>")
 
 _RUNS = re.compile(r"[ \t\n\f\r]+")
 
@@ -53,102 +61,96 @@ def collapse(text: str) -> str:
     return _RUNS.sub(" ", text).strip(" ")
 
 
-def _first(attrs, name):
-    for key, value in attrs:
-        if key == name:
-            return "" if value is None else value
+def _attribute(attributes: str, name: str) -> str | None:
+    """Value of the first attribute called ``name``: '' if it has none, null if there is no such one."""
+    for found in _ATTRIBUTE.finditer(attributes):
+        if found[1].lower() == name:
+            value = found[2] or ""
+            return unescape(value[1:-1] if value[:1] in ('"', "'") else value)
     return None
 
 
-class _PageParser(HTMLParser):
-    """Collects the first title, the first description meta, every anchor href and,
-    optionally, the text of every ``<article>`` element."""
-
-    def __init__(self, articles: bool):
-        super().__init__(convert_charrefs=True)
-        self.want_articles = articles
-        self.title = None
-        self._title_parts = None
-        self.meta = None
-        self.hrefs = []
-        self.articles = []
-        self._open = []
-        self._after_end = False
-
-    def _boundary(self):
-        # A space between two elements of an article, or for a line break.
-        for i in self._open:
-            self.articles[i].append(" ")
-
-    def handle_starttag(self, tag, attrs):
-        if self._after_end or tag == "br":
-            self._boundary()
-        self._after_end = False
-        if tag in _PLAIN_TEXT and not _PARSER_KNOWS_PLAIN_TEXT:
-            self.set_cdata_mode(tag)
-        if tag == "title":
-            if self.title is None and self._title_parts is None:
-                self._title_parts = []
-        elif tag == "meta":
-            if self.meta is None and _first(attrs, "name") == "description":
-                self.meta = _first(attrs, "content") or ""
-        elif tag == "a":
-            self.hrefs.append(_first(attrs, "href") or "")
-        elif tag == "article" and self.want_articles:
-            self.articles.append([])
-            self._open.append(len(self.articles) - 1)
-
-    def handle_startendtag(self, tag, attrs):
-        # '<a/>' or '<article/>' opens the element as a browser would; void elements
-        # such as '<meta ... />' have nothing to close.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        if tag == "title" and self._title_parts is not None:
-            self._close_title()
-        elif tag == "article" and self._open:
-            self._open.pop()
-        self._after_end = True
-
-    def handle_data(self, data):
-        self._after_end = False
-        if self.cdata_elem in ("script", "style"):
-            return  # not visible
-        if self.cdata_elem in _PLAIN_TEXT and not _PARSER_KNOWS_PLAIN_TEXT:
-            data = unescape(data)
-        if self._title_parts is not None:
-            self._title_parts.append(data)
-        for i in self._open:
-            self.articles[i].append(data)
-
-    def _close_title(self):
-        self.title = collapse("".join(self._title_parts))
-        self._title_parts = None
-
-    def finish(self):
-        self.close()
-        if self._title_parts is not None:
-            self._close_title()
+def markup(html: str):
+    """The page as a run of (kind, name or text, attributes): 'start' and 'end' of elements, and 'text'.
+
+    Passes over the page once, whatever is unclosed: as in a browser, an unclosed tag or comment
+    takes in the rest of the page.
+    """
+    size, at, shown = len(html), 0, 0
+    while (at := html.find("<", at)) >= 0:
+        after = html[at + 1 : at + 2]
+        tag = None
+        if after.isascii() and after.isalpha() or after == "/" and html[at + 2 : at + 3].isascii() and html[at + 2 : at + 3].isalpha():
+            tag = _TAG.match(html, at)
+            end = tag.end() if tag[4] else size
+        elif html.startswith("<!--", at):
+            found = _EMPTY_COMMENT.match(html, at + 4) or _COMMENT_END.search(html, at + 4)
+            end = found.end() if found else size
+        elif after and after in "!?/":
+            end = html.find(">", at) + 1 or size
+        else:
+            at += 1
+            continue
+        if at > shown:
+            yield "text", unescape(html[shown:at]), ""
+        at = shown = end
+        if tag is None or not tag[4]:
+            continue
+        name = tag[2].lower()
+        if tag[1]:
+            yield "end", name, ""
+            continue
+        yield "start", name, tag[3]
+        if name in _END_OF:
+            found = _END_OF[name].search(html, at)
+            end = found.start() if found else size
+            if name in _PLAIN_TEXT and end > at:
+                yield "text", unescape(html[at:end]), ""
+            at = shown = end
+    if shown < size:
+        yield "text", unescape(html[shown:]), ""
 
 
 def parse_page(html: str | None):
     """(title, meta, hrefs) of one page; title is None when the page has no <title>."""
-    if html is None:
-        html = ""
-    p = _PageParser(articles=False)
-    p.feed(html)
-    p.finish()
-    return p.title, (p.meta if p.meta is not None else ""), p.hrefs
+    title, description, hrefs = None, None, []
+    in_title = False
+    for kind, value, attributes in markup(html or ""):
+        if in_title and kind == "text":
+            title = collapse(value)
+        in_title = False
+        if kind != "start":
+            continue
+        if value == "a":
+            hrefs.append(_attribute(attributes, "href") or "")
+        elif value == "title" and title is None:
+            title, in_title = "", True
+        elif value == "meta" and description is None and _attribute(attributes, "name") == "description":
+            description = _attribute(attributes, "content") or ""
+    return title, description or "", hrefs
 
 
 def page_articles(html: str | None) -> list[str]:
-    """Text of every <article> element in document order."""
-    if html is None:
-        return []
-    p = _PageParser(articles=True)
-    p.feed(html)
-    p.finish()
-    return [collapse("".join(parts)) for parts in p.articles]
+    """Text of every <article> element in document order.
+
+    Two elements are separated by a space if nothing stands between the end of one and the start of
+    the next, and so are lines.
+    """
+    parts, spans, is_open = [], [], []
+    after_end = False
+    for kind, value, _ in markup(html or ""):
+        if kind == "text":
+            parts.append(value)
+        elif kind == "start":
+            if after_end or value == "br":
+                parts.append(" ")
+            if value == "article":
+                is_open.append(len(spans))
+                spans.append([len(parts), None])
+        elif value == "article" and is_open:
+            spans[is_open.pop()][1] = len(parts)
+        after_end = kind == "end"
+    return [collapse("".join(parts[start:end])) for start, end in spans]
 
 
 def _parse_batch(html: pd.Series) -> pd.DataFrame:

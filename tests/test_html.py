@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from sentiscope.functions.html import page_articles, parse_page
 from sentiscope.operators.pages import extract_pages, page_links, route_content_type
 
@@ -60,6 +64,22 @@ def test_title_and_textarea_hold_plain_text():
     assert parse_page(page) == ("Using <br> & more", "", ["/yes"])
 
 
+def test_unclosed_markup_takes_in_the_rest_of_the_page():
+    assert parse_page("<title>t</title><a href='/1'>x<a href='/2' <a href='/3'")[2] == ["/1"]
+    assert parse_page('<a href="/1">x</a><a href="/2><a href=/3>')[2] == ["/1"]
+    assert parse_page("<a href=/1>x</a><!-- <a href=/2>")[2] == ["/1"]
+    assert page_articles("<article>a < b <3 </ article> & c") == ["a < b <3 & c"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", '<a b="', "<!--", "<", "</", "<title>", "<script>", "<article>", "<a =", "<a / ", "&#", "<!-", "<a b=c ", "<article></article>"])
+def test_a_megabyte_of_broken_markup_takes_a_moment(part):
+    page = part * (1_000_000 // len(part))
+    start = time.process_time()
+    parse_page(page)
+    page_articles(page)
+    assert time.process_time() - start < 10
+
+
 # Made-up pages and URLs for the test (hosts under example.com), with the awkward cases
 # a stored crawl holds: links to drop, a missing title, non-HTML and error responses.
 PAGES = [
