@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiscope.functions.urls import canonical_url
+from sentiscope.functions.urls import canonical_url, url_host
 from sentiscope.operators.pages import html_pages, review_texts
+from sentiscope.operators.ranking import rank_within
 
 
 def plain_text(text: Column) -> Column:
@@ -60,3 +61,41 @@ def text_overlap(reviews: DataFrame, captures: DataFrame) -> DataFrame:
     return rows.join(texts, "_text").join(own, ["_text", "_url"], "left").select(
         "source", "item_id", "n_pages", F.coalesce("_own", F.lit(False)).alias("on_own_page"), "first_shown_at"
     )
+
+
+def recrawl_plan(captures: DataFrame, interval_ms: int = 1000) -> DataFrame:
+    """Order in which to fetch stored pages again, and when: (url, host, n_new, expected_new, offset_ms).
+
+    ``n_new`` counts the reviews that appeared after a page's earliest version. Their number per day, drawn
+    towards that of all pages where a page was watched for a short time only, times the days since its
+    latest version gives the new reviews to expect. Each host's pages are fetched one after the
+    other, ``interval_ms`` apart, the most promising first.
+    """
+
+    def days(start: Column, end: Column) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / 86_400_000_000
+
+    now = captures.agg(F.max("fetched_at")).first()[0]
+    versions = captures.filter(F.col("html").isNotNull())
+    times = html_pages(versions).groupBy(canonical_url(F.col("url")).alias("url")).agg(
+        F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last")
+    )
+    reviews = shown_reviews(versions).groupBy("url", "text").agg(F.min("fetched_at").alias("_seen"))
+    new = reviews.join(times, "url").filter(F.col("_seen") > F.col("_first")).groupBy("url").agg(F.count(F.lit(1)).alias("n_new"))
+    pages = (
+        times.join(new, "url", "left")
+        .select(
+            "url",
+            F.lower(url_host(F.col("url"))).alias("host"),
+            F.coalesce("n_new", F.lit(0)).alias("n_new"),
+            days(F.col("_first"), F.col("_last")).alias("_watched"),
+            days(F.col("_last"), F.lit(now)).alias("_since"),
+        )
+        .filter(F.col("host") != "")
+        .checkpoint()
+    )
+    found, watched = pages.agg(F.sum("n_new"), F.sum("_watched")).first()
+    usual = found / watched if watched else 0.0
+    expected = (F.col("n_new") + F.lit(usual)) / (F.col("_watched") + 1) * F.col("_since")
+    ranked = rank_within(pages.withColumn("expected_new", expected), "host", [F.col("expected_new").desc(), F.col("url")], "_place")
+    return ranked.select("url", "host", "n_new", "expected_new", ((F.col("_place") - 1) * interval_ms).alias("offset_ms"))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiscope.operators.ranking import rank_within
-
 # The classifiers keep at most this many terms, the most frequent first. Lookups broadcast the
 # vocabulary to every task, so a caller's own size must fit in an executor's memory too.
 VOCAB_SIZE = 262_144
@@ -28,27 +26,33 @@ def term_frequencies(docs: DataFrame, words: str = "words") -> DataFrame:
     )
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows of ``counts`` (term, tf, ...) with the highest ``tf``, ties by term ascending.
+
+    No task sees all terms. How many terms have each frequency, a table of few rows, tells the lowest
+    frequency that is needed; only the terms at that frequency are compared by name.
+    """
+    more_frequent = Window.orderBy(F.col("tf").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counts.groupBy("tf").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.select("tf", "n", F.coalesce(F.sum("n").over(more_frequent), F.lit(0)).alias("before"))
+    least = sizes.filter(F.col("before") < size).orderBy("tf").first()
+    if least is None:
+        return counts.limit(0)
+    if least.before + least.n <= size:
+        return counts.filter(F.col("tf") >= least.tf)
+    tied = counts.filter(F.col("tf") == least.tf).orderBy("term").limit(size - least.before)
+    return counts.filter(F.col("tf") > least.tf).unionByName(tied)
+
+
 def fit_vocabulary(docs: DataFrame, vocab_size: int = VOCAB_SIZE, words: str = "words") -> DataFrame:
     """The ``vocab_size`` most frequent terms: (term_id, term, tf).
 
     Ranked by tf descending, then term ascending (byte order of UTF-8, which is code point
-    order), so the ids do not depend on partitioning.
-
-    No task sees all terms. Counting the terms of each frequency, a table of few rows, tells
-    the first id of every frequency and which ones are too rare. The terms of the others are
-    then numbered within their frequency.
+    order), so the ids do not depend on partitioning. One task numbers the terms that are kept.
     """
-    counts = term_frequencies(docs, words).checkpoint()
-    sizes = counts.groupBy("tf").agg(F.count(F.lit(1)).alias("_n"))
-    more_frequent = Window.orderBy(F.col("tf").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select("tf", F.coalesce(F.sum("_n").over(more_frequent), F.lit(0)).alias("_first"))
-    frequent = counts.join(firsts.filter(F.col("_first") < vocab_size), "tf")
-    term_id = F.col("_first") + F.col("_rank") - 1
-    return (
-        rank_within(frequent, "tf", [F.col("term")], "_rank")
-        .filter(term_id < vocab_size)
-        .select(term_id.cast("int").alias("term_id"), "term", F.col("tf").cast("long").alias("tf"))
-    )
+    kept = most_frequent(term_frequencies(docs, words).checkpoint(), vocab_size)
+    term_id = F.row_number().over(Window.orderBy(F.col("tf").desc(), "term")) - 1
+    return kept.select(term_id.alias("term_id"), "term", F.col("tf").cast("long").alias("tf"))
 
 
 def count_vectors(docs: DataFrame, vocab: DataFrame, key: str = "item_id", words: str = "words") -> DataFrame:

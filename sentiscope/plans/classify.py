@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from sentiscope.config import new_run_dir
 from sentiscope.functions.text import tokens
-from sentiscope.operators import bayes, models, pages
+from sentiscope.operators import bayes, models, pages, tuning
 from sentiscope.operators import report as report_ops
+from sentiscope.operators import reviews as review_ops
+from sentiscope.operators.layout import for_training
 from sentiscope.plans import reviews as review_jobs
 from sentiscope.sources import files
 from sentiscope.sources.tables import read_table
@@ -77,6 +79,44 @@ def compare_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     return _report_frame(spark, reports, with_valid=False)
 
 
+def _valid_rows(spark: SparkSession, tables: str, run: str, *columns) -> DataFrame:
+    """Valid labelled reviews as (label, words, *columns), stored; invalid rows are set aside."""
+    valid, bad = review_ops.split_valid(review_jobs.labeled(spark, tables))
+    bad.write.mode("overwrite").parquet(f"{run}/quarantine")
+    rows = for_training(valid.select("label", "text", "scraped_at"))
+    rows.select("label", tokens(F.col("text")).alias("words"), *columns).write.mode("overwrite").parquet(f"{run}/rows")
+    return spark.read.parquet(f"{run}/rows")
+
+
+def tune_logistic_regression(
+    spark: SparkSession, tables: str, reg_params=(0.0, 0.0001, 0.001, 0.01, 0.1), folder: str | None = None
+) -> DataFrame:
+    """Choose the regularisation of the logistic regression by cross-validation with five random parts, and
+    save the model fitted on all valid reviews with the best value (ties: the larger) in ``folder``."""
+    run = folder or new_run_dir(spark, "tune_logistic_regression")
+    # Parts are drawn once and stored, so they are the same for all candidates.
+    rows = _valid_rows(spark, tables, run, F.floor(F.rand(7) * 5).cast("int").alias("fold"))
+    correct = tuning.cross_validate(rows, list(reg_params))
+    n_valid, chosen = rows.count(), max(correct, key=lambda value: (correct[value], value))
+    featurizer = models.Featurizer.of(models.training_vocabulary(rows))
+    classifier = models.make_classifier("logistic_regression").setRegParam(chosen)
+    fitted = classifier.fit(featurizer.transform(rows).select("label", "features"))
+    models.save_model(PipelineModel(stages=[featurizer.tokenizer, featurizer.vectorizer, fitted]), f"{run}/models/logistic_regression")
+    found = [(float(value), n_valid, n, n / n_valid, value == chosen) for value, n in correct.items()]
+    return spark.createDataFrame(found, "reg_param double, n_valid bigint, n_correct bigint, accuracy double, chosen boolean")
+
+
+def backtest_by_month(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """How a saved sentiment model ages: each month's reviews (UTC) scored by naive Bayes fitted on all earlier
+    ones. The models are saved in ``folder`` (default: a new one), one for each month."""
+    run = folder or new_run_dir(spark, "backtest_by_month")
+    month = F.trunc(F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("scraped_at").cast("timestamp_ntz"))), "month")
+    rows = _valid_rows(spark, tables, run, month.alias("month"), F.monotonically_increasing_id().alias("row_id"))
+    found = [(m, n_train, n, right, right / n, most / n) for m, n_train, n, right, most in tuning.backtest(rows, run)]
+    schema = "month date, n_train bigint, n_scored bigint, n_correct bigint, accuracy double, majority_share double"
+    return spark.createDataFrame(found, schema)
+
+
 def model_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report tables behind the charts, in long form (metric, subject, value).
 

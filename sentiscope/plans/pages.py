@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiscope.config import new_run_dir
 from sentiscope.functions.urls import canonical_url, url_host as host_of
-from sentiscope.operators import fetchlog, index as index_ops, pages, shown_reviews
+from sentiscope.operators import fetchlog, importance, index as index_ops, pages, shown_reviews
 from sentiscope.sources import files
 from sentiscope.sources.tables import read_table
 
@@ -86,6 +86,24 @@ def page_link_graph_stats(spark: SparkSession, tables: str) -> DataFrame:
     return pages.link_degrees(stored, distinct_links(spark, tables))
 
 
+def link_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """Importance of every stored or linked page by its incoming links, so that a crawl with a budget
+    can fetch the best pages first."""
+    path = f"{new_run_dir(spark, 'link_graph')}/links"
+    distinct_links(spark, tables).write.parquet(path)
+    links = spark.read.parquet(path)
+    stored = snapshot(spark, tables).filter(F.col("status") == 200).select(canonical_url(F.col("url")).alias("url"), F.lit(True).alias("is_stored"))
+    all_urls = stored.unionByName(links.select(F.col("dst").alias("url"), F.lit(False).alias("is_stored")))
+    urls = all_urls.groupBy("url").agg(F.max("is_stored").alias("is_stored"))
+    return importance.link_importance(urls, links).join(urls, "url").select("url", "is_stored", "importance")
+
+
+def recrawl_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """When to fetch each stored product page again: on every host one request per second, pages that
+    are likely to show most new reviews first."""
+    return shown_reviews.recrawl_plan(read_table(spark, tables, "product_pages"))
+
+
 def unseen_links(spark: SparkSession, tables: str) -> DataFrame:
     """Link targets on current pages never indexed nor attempted, with how many distinct
     current pages link to each."""

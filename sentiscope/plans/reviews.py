@@ -108,7 +108,7 @@ def naive_bayes_parameters(spark: SparkSession, tables: str) -> DataFrame:
     return bayes.naive_bayes_parameters(training_docs(spark, tables))
 
 
-def _bayes_params(spark: SparkSession, tables: str) -> DataFrame:
+def bayes_parameters(spark: SparkSession, tables: str) -> DataFrame:
     """Parameters fitted on all valid labelled rows, written once and read back."""
     params = bayes.naive_bayes_parameters(training_docs(spark, tables))
     path = f"{new_run_dir(spark, 'naive_bayes')}/parameters"
@@ -117,7 +117,7 @@ def _bayes_params(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def naive_bayes_score_new_reviews(spark: SparkSession, tables: str) -> DataFrame:
-    return bayes.naive_bayes_score(scoring_docs(spark, tables), _bayes_params(spark, tables))
+    return bayes.naive_bayes_score(scoring_docs(spark, tables), bayes_parameters(spark, tables))
 
 
 def sentiment_columns(prediction):
@@ -139,18 +139,18 @@ def sentiment_by_product(spark: SparkSession, tables: str) -> DataFrame:
     counts rather than gathered.
     """
     docs = scoring_docs(spark, tables, carry=("product_url",))
-    scored = bayes.naive_bayes_score(docs, _bayes_params(spark, tables), carry=("product_url",))
-    per = (
-        scored.filter(F.col("product_url").isNotNull())
-        .groupBy("product_url")
-        .agg(
-            F.count(F.lit(1)).alias("n_reviews"),
-            F.count_if(F.col("prediction") == 1.0).alias("n_positive"),
-        )
+    scored = bayes.naive_bayes_score(docs, bayes_parameters(spark, tables), carry=("product_url",))
+    return feedback(scored.filter(F.col("product_url").isNotNull()), "product_url")
+
+
+def feedback(scored: DataFrame, page: str) -> DataFrame:
+    """Reviews, positive ones and their share per ``page``, with an emoji for the majority."""
+    per = scored.groupBy(page).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(F.col("prediction") == 1.0).alias("n_positive")
     )
     share = F.col("n_positive") / F.col("n_reviews")
     return per.select(
-        "product_url",
+        page,
         "n_reviews",
         "n_positive",
         share.alias("positive_share"),
@@ -158,6 +158,19 @@ def sentiment_by_product(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def sentiment_drivers_by_product(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten words that push the new reviews of each product page most towards positive, and the ten
+    most towards negative, by the naive Bayes model of all valid labelled reviews."""
+    docs = scoring_docs(spark, tables, carry=("product_url",))
+    return bayes.sentiment_drivers(docs, bayes_parameters(spark, tables), "product_url")
+
+
+def suspect_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled reviews whose wording contradicts their label, for people to correct before training."""
+    rows = valid_labeled(spark, tables).select("item_id", "text", "label", "sentiment_source", tokens(F.col("text")).alias("words"))
+    return bayes.suspect_labels(rows)
+
+
 def accuracy(scored: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
     """(n, n_correct, accuracy) of a scored table, counted on the executors; a null
     prediction is not correct and accuracy is null for an empty table."""
