@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiscope.llm.shingles import slices
-from sentiscope.llm.stages import schema_with
+from sentiscope.llm.stages import sampled, schema_with
 
 BUCKETS = 1 << 16
 _LETTERS_END = 0x32400  # No letters are assigned above.
@@ -71,13 +71,10 @@ def _words(texts: list[str]):
 def fit_language_model(docs: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang`` of labelled rows.
 
-    At most about ``sample_rows`` rows are used, chosen by a hash of their text. The counts come
+    About ``sample_rows`` rows at most are used (see ``sampled``). The counts come
     back as one row per language with 65,536 buckets, however large the sample.
     """
-    docs = docs.select("text", "lang").where("lang is not null and text is not null")
-    total = docs.select("lang").count()
-    share = min(1.0, sample_rows / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = sampled(docs.where("lang is not null and text is not null"), sample_rows).select("text", "lang")
 
     def run(batches):
         counts: dict[str, np.ndarray] = {}
@@ -113,8 +110,9 @@ def _label(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     starts, counts = first[:-1][order], counts[order]
     longest = int(counts[0]) if len(counts) else 0
     active = np.searchsorted(-counts, -np.arange(longest), "left")  # texts with more than t words
-    came_from = np.zeros(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    small = np.min_scalar_type(scores.shape[1])
+    came_from = np.zeros(scores.shape, small)
+    own = np.arange(scores.shape[1], dtype=small)
     best = np.zeros((len(counts), scores.shape[1]), np.float32)
     for t in range(longest):
         n = active[t]
@@ -124,7 +122,7 @@ def _label(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
         at = starts[:n] + t
         came_from[at] = np.where(now >= switched, own, top[:, None])
         best[:n] = np.maximum(now, switched) + scores[at]
-    labels = np.zeros(len(scores), np.uint8)
+    labels = np.zeros(len(scores), np.int64)
     state = best.argmax(1)
     for t in range(longest - 1, -1, -1):
         n = active[t]
@@ -152,7 +150,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
     def run(batches):
         for batch in batches:
-            for start, part in slices(batch.column("text")):
+            for start, part in slices(batch.column("text"), 1 << 20):
                 texts = [t or "" for t in part.to_pylist()]
                 grams, scripts, begins, first, at = _words(texts)
                 langs, shares, spans = np.full(len(texts), k), np.zeros(len(texts)), [[] for _ in texts]

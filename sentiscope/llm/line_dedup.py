@@ -41,7 +41,7 @@ class PerfectHash:
     def __init__(self, levels: list[np.ndarray]):
         self.levels = levels
         self._firsts = np.cumsum([0, *(int(bits.sum()) for bits in levels)])
-        self._ranks = [np.cumsum(bits, dtype=np.int64) - 1 for bits in levels]
+        self._ranks = [np.cumsum(bits, dtype=np.int32) - 1 for bits in levels]
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:

@@ -15,10 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sentiscope.llm.shingles import byte_buffer, shingle_hashes, slices, word_hashes
-from sentiscope.llm.stages import schema_with
+from sentiscope.llm.stages import sampled, schema_with
 
 FEATURES = ("bytes", "upper", "digits", "symbols", "exclamations", "stops", "beyond_ascii", "lines", "word_length", "new_words", "new_runs", "symbol_words")
 
@@ -152,12 +151,10 @@ def _features_column(docs: DataFrame, name: str, score) -> DataFrame:
 def fit_quality_model(labelled: DataFrame, sample_rows: int = 50_000) -> QualityModel:
     """Learn from the columns ``text`` and ``quality`` (1: good, 0: bad) of labelled rows.
 
-    At most about ``sample_rows`` rows are used, chosen by a hash of their text; only their
+    About ``sample_rows`` rows at most are used (see ``sampled``); only their
     features reach the driver. Rows without label are left out. Without rows, all scores are 0.5.
     """
-    labelled = labelled.select("text", "quality").where("quality is not null")
-    share = min(1.0, sample_rows / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = sampled(labelled.where("quality is not null"), sample_rows).select("text", "quality")
     rows = _features_column(chosen, "features", lambda x: pa.array(list(x))).select("features", "quality").toArrow()
     features = np.array(rows.column("features").to_pylist()).reshape(-1, len(FEATURES))
     return boost(features, rows.column("quality").to_numpy() == 1)

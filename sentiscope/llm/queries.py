@@ -18,6 +18,7 @@ from sentiscope.llm.neighbours import nearest_neighbours
 from sentiscope.llm.packing import pack, token_pieces
 from sentiscope.llm.quality import fit_quality_model, score_quality
 from sentiscope.llm.simhash import simhash_groups
+from sentiscope.llm.stages import sampled
 from sentiscope.llm.token_files import read_token_files, write_token_files
 from sentiscope.llm.tokens import read_definition
 from sentiscope.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -61,27 +62,28 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def _labelled(spark: SparkSession, tables: str) -> DataFrame:
-    """Texts with their labels, without the held-out fold 1 of 3."""
-    labels = read_table(spark, tables, "labels").where(_fold(3) != 1).select("doc_id", "quality", "toxic")
-    docs = read_table(spark, tables, "documents").where(_fold(3) != 1).select("doc_id", "text")
-    return docs.join(labels, "doc_id")
+def _labelled(spark: SparkSession, tables: str, most: int, condition: str = "true") -> DataFrame:
+    """Texts with their labels, without the held-out fold 1 of 3: a sample of about ``most`` at most.
+
+    The sample is drawn from the labels, so only its texts are read and none are shuffled.
+    """
+    labels = read_table(spark, tables, "labels").where(_fold(3) != 1).where(condition).select("doc_id", "quality", "toxic")
+    return read_table(spark, tables, "documents").select("doc_id", "text").join(F.broadcast(sampled(labels, most)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, learnt from confirmed toxic and unlabelled texts."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables, "labels").where(_fold(3) != 1)
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.01
-    toxic = _labelled(spark, tables).where("toxic = 1")
-    model = fit_toxicity_model(toxic, docs, prior=min(max(prior, 0.001), 0.5))
+    prior = read_table(spark, tables, "labels").where(_fold(3) != 1).agg(F.avg("toxic")).first()[0] or 0.01
+    toxic = _labelled(spark, tables, 20_000, "toxic = 1")
+    model = fit_toxicity_model(toxic, docs, prior=min(max(prior, 0.001), 0.999))
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """A quality score for every document, learnt from the labelled ones outside fold 1 of 3."""
-    model = fit_quality_model(_labelled(spark, tables))
+    model = fit_quality_model(_labelled(spark, tables, 50_000, "quality is not null"))
     scored = score_quality(read_table(spark, tables, "documents").select("doc_id", "text"), model)
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -46,3 +46,16 @@ def looked_up(rows: DataFrame, table: DataFrame, key: str, most: int = 200_000)
         return found
     others = rows.join(frequent.select(key), key, "left_anti").join(table.where(level < least), key)
     return found.unionByName(others)
+
+
+def sampled(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows at most, each with the same chance: by a hash of ``doc_id``, if there is one.
+
+    All rows stay if there are no more. Texts play no part, so copies of a text don't enter together.
+    """
+    total = rows.count()
+    if total <= most:
+        return rows
+    if "doc_id" not in rows.columns:
+        return rows.where(F.rand(0) < most / total)
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62)) < int(most / total * (1 << 62)))

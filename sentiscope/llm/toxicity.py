@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiscope.llm.shingles import U64, slices, word_hashes
-from sentiscope.llm.stages import schema_with, stored
+from sentiscope.llm.stages import sampled, schema_with, stored
 
 
 _LEAST_DEVIATIONS = 4.0
@@ -66,18 +66,15 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on the column ``text`` of confirmed toxic rows and of unlabelled rows.
 
-    ``prior`` is the share of toxic texts among the unlabelled ones. At most about
-    ``sample_rows`` texts of either kind are used, chosen by a hash of the text, and the
-    ``n_words`` words whose frequency differs most between the kinds, by four standard deviations
-    at least. Several classifiers are
-    trained side by side, each on its own three quarters of the sample.
+    ``prior`` is the share of toxic texts among the unlabelled ones. About ``sample_rows`` texts of
+    either kind at most are used (see ``sampled``), and the ``n_words`` words whose frequency differs
+    most between the kinds, by four standard deviations at least. Without such words, all scores
+    are the prior. Several classifiers are trained side by side, each on its own three quarters of the
+    sample; a task gets the chosen words of the sample only.
     """
 
     def chosen(df: DataFrame, is_toxic: bool) -> DataFrame:
-        df = df.select("text").where("text is not null")
-        share = min(1.0, sample_rows / max(df.count(), 1))
-        df = df.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-        return df.withColumn("toxic", F.lit(is_toxic))
+        return sampled(df.where("text is not null"), sample_rows).select("text", F.lit(is_toxic).alias("toxic"))
 
     def run(batches):
         for batch in batches:
@@ -87,26 +84,32 @@ def fit_toxicity_model(
                 toxic = batch.column("toxic").slice(start, len(texts)).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[rows]), pa.array(toxic[rows]), pa.array(words.view(np.int64))], ["doc", "toxic", "word"])
 
-    sample = chosen(toxic, True).union(chosen(unlabelled, False)).withColumn("doc", F.xxhash64("text", "toxic"))
+    sample = chosen(toxic, True).union(chosen(unlabelled, False)).withColumn("doc", F.monotonically_increasing_id())
     entries = stored(sample.mapInArrow(run, "doc long, toxic boolean, word long"), "toxicity-sample")
     sizes = {row.toxic: row.n for row in entries.groupBy("toxic").agg(F.countDistinct("doc").alias("n")).collect()}
+    untrained = ToxicityModel(np.zeros(0, U64), np.zeros((1, 0)), np.full(1, np.log(prior / (1 - prior))))
     if not sizes.get(True) or not sizes.get(False):
-        return ToxicityModel(np.zeros(0, U64), np.zeros((1, 0)), np.full(1, np.log(prior / (1 - prior))))
+        return untrained
     a, b = (F.count_if(F.col("toxic") == k) / sizes[k] for k in (True, False))
     deviation = F.sqrt(F.count("*") / sum(sizes.values()) * (1 / sizes[True] + 1 / sizes[False]))
     words = entries.groupBy("word").agg((F.abs(a - b) / deviation).alias("differs")).where(F.col("differs") >= _LEAST_DEVIATIONS)
     words = np.sort(np.array([r.word for r in words.orderBy(F.desc("differs"), "word").limit(n_words).collect()], np.int64).view(U64))
+    if not len(words):
+        return untrained
 
     def train(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows["word"].to_numpy(np.int64).view(U64)
-        at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-        docs, first, place = np.unique(rows["doc"].to_numpy(), return_index=True, return_inverse=True)
-        here = words[at] == keys
-        weights, bias = _train(place[here], at[here], rows["toxic"].to_numpy(bool)[first], len(words), prior)
+        _, first, doc = np.unique(rows["doc"].to_numpy(), return_index=True, return_inverse=True)
+        place = rows["place"].to_numpy()
+        here = place >= 0
+        weights, bias = _train(doc[here], place[here], rows["toxic"].to_numpy(bool)[first], len(words), prior)
         return pd.DataFrame({"weights": [weights], "bias": [bias]})
 
+    places = entries.sparkSession.createDataFrame(list(zip(words.view(np.int64).tolist(), range(len(words)))), "word long, place int")
+    # Each document's chosen words, and one row for the document itself, which may have none of them.
+    known = entries.join(F.broadcast(places), "word").select("doc", "toxic", "place")
+    known = known.union(entries.select("doc", "toxic", F.lit(-1)).distinct())
     bags = F.explode(F.array(*(F.lit(k) for k in range(classifiers)))).alias("bag")
-    bagged = entries.select("doc", "toxic", "word", bags).where(F.pmod("doc", F.lit(classifiers)) != F.col("bag"))
+    bagged = known.select("doc", "toxic", "place", bags).where(F.pmod("doc", F.lit(classifiers)) != F.col("bag"))
     models = bagged.groupBy("bag").applyInPandas(train, "weights array<double>, bias double").collect()
     return ToxicityModel(words, np.array([m.weights for m in models]), np.array([m.bias for m in models]))
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from sentiscope.llm.decontamination import find_benchmark_items, without_benchmark_items
@@ -10,6 +11,7 @@ from sentiscope.llm.language import fit_language_model, identify_languages
 from sentiscope.llm.line_dedup import PerfectHash, drop_repeated_lines
 from sentiscope.llm.main_text import extract_main_text, main_text
 from sentiscope.llm.quality import fit_quality_model, score_quality
+from sentiscope.llm.stages import sampled
 from sentiscope.llm.toxicity import fit_toxicity_model, score_toxicity
 
 DOCS = "doc_id long, text string, score string"
@@ -135,3 +137,23 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     docs = spark.createDataFrame([(1, text(), None), (2, text().replace(" ", "%% "), None), (3, None, None)], DOCS)
     found = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
     assert found[1] > 0.9 and found[2] < 0.1 and 0 <= found[3] <= 1
+
+
+def test_toxicity_without_telling_words_scores_the_prior(spark):
+    same = spark.createDataFrame([("plain words",)] * 6 + [(None,), ("",)], "text string")
+    docs = spark.createDataFrame([(1, "plain words"), (2, None)], "doc_id long, text string")
+    assert [round(r.score, 6) for r in score_toxicity(docs, fit_toxicity_model(same, same, prior=0.2)).collect()] == [0.2, 0.2]
+
+
+def test_samples_are_bounded_although_one_text_is_copied(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"))
+    assert 800 < sampled(rows, 1000).count() < 1200 and 800 < sampled(rows.select("text"), 1000).count() < 1200
+    assert sampled(rows, 20_000).count() == 20_000
+
+
+def test_more_languages_than_a_byte_holds(spark):
+    # Made-up languages, each with letters of its own.
+    rows = [(f"l{k:03}", " ".join([chr(0x4E00 + 3 * k) + chr(0x4E01 + 3 * k) + chr(0x4E02 + 3 * k)] * 20)) for k in range(300)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = identify_languages(docs, fit_language_model(docs)).collect()
+    assert [r.lang_pred for r in found] == [r.lang for r in found]
