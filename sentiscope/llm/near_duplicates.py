@@ -17,6 +17,8 @@ Groups of copies stay cheap without leaving links out:
 * each key's documents are first compared with one hub, the document that shares most keys;
   those unlike their hubs also with the next one in an order by signature, which puts similar
   ones side by side;
+* of these pairs, one for each document is confirmed first, then only those that would join
+  different components;
 * afterwards only documents of different components are compared, and of a key's largest
   component no two members with each other.
 """
@@ -167,6 +169,13 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) that ``components`` doesn't have in one component yet."""
+    for k in "ab":
+        pairs = pairs.join(groups.select(F.col("node").alias(k), F.col("component").alias(f"group_{k}")), k, "left")
+    return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents, over shingles of ``size`` words.
 
@@ -198,12 +207,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     def near(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("a != b").distinct().join(one, "a").join(other, "b")
-        return stored(pairs.where(_alike("sig_a", "sig_b")).select("a", "b"), "pairs")
+        return stored(pairs.where(_alike("sig_a", "sig_b")).drop("sig_a", "sig_b"), "pairs")
 
-    spokes = near(shared.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")))
+    spokes = near(shared.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), F.col("hub.weight").alias("weight")))
     beside = shared.select(F.col("doc_id").alias("a"), F.lag("doc_id").over(Window.partitionBy("key").orderBy("place", "doc_id")).alias("b"))
     chains = near(beside.join(spokes.select("a").union(spokes.select("b")).distinct(), "a", "left_anti"))
-    links = stored(confirmed(docs, spokes.union(chains).distinct(), size, percent), "confirmed")
+    # One hub of each document is confirmed first. That joins most groups of copies, and their other pairs
+    # can't change anything.
+    nearest = spokes.groupBy("a").agg(F.max(F.struct("weight", "b")).alias("hub")).select("a", "hub.b")
+    links = stored(confirmed(docs, nearest, size, percent), "confirmed")
+    apart = _apart(spokes.select("a", "b").union(chains.select("a", "b")).distinct().join(nearest, ["a", "b"], "left_anti"), components(links))
+    links = stored(links.union(confirmed(docs, stored(apart, "pairs"), size, percent)), "confirmed")
     groups = components(links)
 
     placed = shared.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
