@@ -1,16 +1,16 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block element becomes one line. Menus, forms, adverts, reader
-comments and the like are left out. Where a page marks its articles, their lines are the text.
-Elsewhere the text lengths of neighbouring lines, less the text of links, are summed in a sliding
-window. The text begins where the sums surge above a threshold, and ends where they dive below it.
+comments and the like are left out. The text lengths of neighbouring lines, less the text of links, are
+summed in a sliding window. The text begins where the sums surge above a threshold, and ends where
+they dive below it. Elements give hints: a line in an article element counts as longer than it is, lines
+outside of it count as shorter, and short lines in the same container as the text around them stay.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from sentiscope.functions.html import markup
 from sentiscope.llm.shingles import slices
 from sentiscope.llm.stages import schema_with
 
@@ -26,17 +27,17 @@ WINDOW = 3
 #: is enough on pages with little text.
 DENSE, DENSE_PART = 80, 0.2
 
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
-    re.DOTALL | re.IGNORECASE,
-)
+#: Part of its length that a line outside the page's article elements counts with.
+OUTSIDE = 0.25
+#: Elements may be nested so deep, as in browsers; what is opened further inside is not told apart.
+DEEPEST = 512
+
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
     " form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_APART = frozenset("aside button dialog footer form head menu nav select".split())
+_APART = frozenset("aside button dialog footer form head iframe menu nav noscript select svg template textarea title".split())
 #: Elements that set parts of a page apart; paragraphs, lists and tables stand inside them.
 _BOXES = frozenset("article body center div main section".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -82,84 +83,100 @@ def _lines(html: str) -> tuple[list[_Line], set[int]]:
     holders: set[int] = set()
     parts: list[str] = []
     opened: list[_Open] = []
+    names: Counter[str] = Counter()
     now = page = _Open("")
-    at = links = 0
-
-    def add(text: str) -> None:
-        nonlocal links
-        parts.append(text)
-        if now.link:
-            links += len(" ".join(unescape(text).split()))
+    links = 0
 
     def end_line() -> None:
         nonlocal links
-        text = " ".join(unescape("".join(parts)).split())
+        text = " ".join("".join(parts).split())
         if text and not now.apart:
             lines.append(_Line(text, min(links, len(text)), now.article, now.box, now.heading, now.named))
         parts.clear()
         links = 0
 
-    for number, tag in enumerate(_TAG.finditer(html), 1):
-        if tag.start() > at:
-            add(html[at : tag.start()])
-        at = tag.end()
-        name = tag[3]
-        if not name:
+    def close(first: int) -> None:
+        names.subtract(x.name for x in opened[first:])
+        del opened[first:]
+
+    for number, (kind, name, attributes) in enumerate(markup(html), 1):
+        if kind == "text":
+            parts.append(name)
+            if now.link:
+                links += len(" ".join(name.split()))
             continue
-        name = name.lower()
         if name == "br":
             parts.append(" ")
         if name in _BLOCKS:
             end_line()
-            if not tag[2] and opened and opened[-1].name == "p":
-                opened.pop()
+            if kind == "start" and opened and opened[-1].name == "p":
+                close(len(opened) - 1)
                 now = opened[-1] if opened else page
-        if tag[2]:
-            for k in range(len(opened) - 1, -1, -1):
+        if kind == "end":
+            for k in range(len(opened) - 1, -1, -1) if names[name] else ():
                 if opened[k].name == name:
-                    if name not in _BLOCKS and any(x.name in _BLOCKS for x in opened[k + 1 :]):
-                        break
                     if parts and any(x.apart or x.named for x in opened[k:]):
                         end_line()
-                    del opened[k:]
+                    close(k)
+                    break
+                if name not in _BLOCKS and opened[k].name in _BLOCKS:
                     break
-        elif name not in _VOID and not tag[4].endswith("/"):
+        elif name not in _VOID and not attributes.endswith("/") and len(opened) < DEEPEST:
             article = name in ("article", "main")
             apart = name in _APART or name == "header" and not now.article
-            named = bool(tag[4] and _APART_WORDS.search(tag[4]))
+            named = bool(attributes and _APART_WORDS.search(attributes))
             if article and not named:
                 holders.update(now.named)
             named = named and name not in ("html", "body", "article", "main")
             if (apart or named) and parts:
                 end_line()
+            names[name] += 1
             opened.append(
                 _Open(
                     name,
                     now.apart or apart,
                     now.link or name == "a",
                     number if article else now.article,
-                    number if name in _BOXES else now.box,
+                    0 if name == "body" else number if name in _BOXES else now.box,
                     now.heading or name in _HEADINGS,
                     (*now.named, number) if named else now.named,
                 )
             )
         now = opened[-1] if opened else page
-    add(html[at:])
     end_line()
     return lines, holders
 
 
+def _weights(lines: list[_Line]) -> np.ndarray:
+    """Length of each line without its links. Where the page marks articles, their lines count as dense
+    by themselves, and the others with a part of their length only."""
+    own = np.array([len(x.text) - x.links for x in lines], float)
+    inside = np.array([x.article > 0 for x in lines])
+    return np.where(inside, own + DENSE, own * OUTSIDE) if inside.any() else own
+
+
 def _dense_lines(lines: list[_Line]) -> list[_Line]:
-    """The lines between surge and dive points of the window sums."""
-    own = np.array([len(x.text) - x.links for x in lines])
-    sums = np.convolve(own, np.ones(WINDOW, int))[WINDOW // 2 :][: len(lines)]
-    least = min(DENSE, DENSE_PART * sums.max())
+    """The lines between surge and dive points of the window sums.
+
+    Windows end where an article element does, so that its text doesn't make its neighbours dense.
+    """
+    own = _weights(lines)
+    cuts = [0, *(i for i in range(1, len(lines)) if (lines[i].article > 0) != (lines[i - 1].article > 0)), len(lines)]
+    parts = [np.convolve(own[i:j], np.ones(WINDOW))[WINDOW // 2 :][: j - i] for i, j in zip(cuts, cuts[1:])]
+    least = min(DENSE, DENSE_PART * max(x.max() for x in parts))
     if not least:
         return []
+    return [x for i, j, sums in zip(cuts, cuts[1:], parts) for x in _stretches(lines[i:j], own[i:j], sums, least)]
+
+
+def _stretches(lines: list[_Line], own: np.ndarray, sums: np.ndarray, least: float) -> list[_Line]:
+    """The lines of dense stretches, without what is there only for the text next to it."""
 
     def stray(i: int, inner: int) -> bool:
         """Whether a line at the end of a stretch is only there for the long line next to it."""
         line = lines[i]
+        if line.article:
+            return False
         if _COPYRIGHT.match(line.text):
             return True
         if line.heading:
@@ -182,8 +199,11 @@ def _dense_lines(lines: list[_Line]) -> list[_Line]:
         if stretches and len({x.box for x in lines[stretches[-1][1] - 1 : start + 1]}) == 1:
             start = stretches.pop()[0]
         stretches.append((start, end))
-    kept = sorted({i for start, end in stretches for i in range(start, end)})
-    return [lines[i] for i in kept]
+    kept = {i for start, end in stretches for i in range(start, end)}
+    # A container with text, but without links of its own and copyright lines, is text as a whole.
+    mixed = {x.box for x in lines if 2 * x.links > len(x.text) or _COPYRIGHT.match(x.text)}
+    whole = {lines[i].box for i in kept} - mixed - {0}
+    return [x for i, x in enumerate(lines) if i in kept or x.box in whole]
 
 
 def _without_named(lines: list[_Line], holders: set[int]) -> list[_Line]:
@@ -202,21 +222,9 @@ def _without_named(lines: list[_Line], holders: set[int]) -> list[_Line]:
 
 
 def main_text(html: str) -> str:
-    """The main text of one page: its blocks joined by newlines; empty if there is none.
-
-    All articles of a page count, but for those that are mostly links, such as teasers, if there
-    are others.
-    """
+    """The main text of one page: its blocks joined by newlines; empty if there is none."""
     lines = _without_named(*_lines(html))
-    marked = [x for x in lines if x.article]
-    if marked:
-        own: Counter[int] = Counter()
-        for x in marked:
-            own[x.article] += len(x.text) - 2 * x.links
-        lines = [x for x in marked if own[x.article] >= 0] or marked
-    elif lines:
-        lines = _dense_lines(lines)
-    return "\n".join(x.text for x in lines)
+    return "\n".join(x.text for x in _dense_lines(lines)) if lines else ""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

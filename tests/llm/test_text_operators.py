@@ -1,6 +1,7 @@
 """Line removal, benchmark items, languages, page texts and the two classifiers."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -120,6 +121,22 @@ def test_articles_stay_whole_whatever_surrounds_them():
     assert main_text(parts) == f"{long.strip()}\nThe end."
 
 
+def test_article_elements_are_only_a_hint():
+    long = "A sentence of the article with quite a few words in it. " * 4
+    page = "<nav><a>Home</a></nav><{0}><h1>Title</h1><p>{1}</p><p>{1}</p><p>Short.</p><p>The end.</p></{0}><footer>Terms</footer>"
+    text = "\n".join(["Title", long.strip(), long.strip(), "Short.", "The end."])
+    assert main_text(page.format("article", long)) == main_text(page.format("div", long)) == text
+    story = f"<div><p>{long * 2}</p><p>{long * 2}</p></div>"
+    assert main_text(f"<article><a>Read this too</a></article><div>Buy now</div>{story}").split("\n") == ["Read this too", *[(long * 2).strip()] * 2]
+
+
+def test_unclosed_markup_takes_no_longer_than_other_text():
+    start = time.perf_counter()
+    for part in ("<a ", "<!--", "<p class='", "<div>", "</i><i>"):
+        main_text("<p>text</p>" + part * (200_000 // len(part)))
+    assert time.perf_counter() - start < 10
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     # Made-up texts: "vile" marks the toxic ones, runs of symbols the bad ones.
     random.seed(1)
