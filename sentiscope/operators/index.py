@@ -1,26 +1,19 @@
 """The page index: one content record per URL, built from stored responses and merged
 with fresh extractions, the latest write winning.
 
-The stored index is a folder of immutable versions plus an append-only log naming the
-committed ones. A merge reads the current version and writes the next; readers always see
-a whole version, and a failed merge leaves the current version in place. Every attempt writes
-to a folder of its own, so what a failed one left behind does not stop the next. Nothing is deleted.
+The stored index is a plain Parquet folder. Merging appends the new records to it, and reading takes the
+latest record per URL. A merge that is repeated after a failure therefore changes nothing, and
+nothing is deleted. To shorten a long history, write what ``read_index`` returns to a new folder.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sentiscope.functions.urls import canonical_url
 from sentiscope.operators.pages import content_records, successful
 
-STORED_COLUMNS = ["url", "title", "meta", "urls", "updated_at", "source"]
-
-
 def indexed_rows(snapshot: DataFrame) -> DataFrame:
     """Every status-200 response that extracts without error, with its compared URL."""
     rows = successful(snapshot).select("fetch_id", "url", "content_type", "html", "fetched_at")
@@ -60,83 +53,60 @@ def updates_from_snapshot(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def merge(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    """Latest write wins per compared URL.
-
-    ``existing``: (url, title, meta, urls, updated_at, source). ``updates``: (url, title,
-    meta, urls, updated_at, fetch_id). Order: time, then an update over an existing record
-    at the same time, then the larger fetch id between updates. ``source`` says whether
-    the index record ('index') or a fresh extraction ('snapshot') won. Merging the same
-    updates twice gives the same table, and an older update never replaces a newer record.
-    """
-    old = existing.select(
-        canonical_url(F.col("url")).alias("url"),
-        "updated_at",
-        F.lit(0).alias("_fresh"),
-        F.lit(None).cast("long").alias("fetch_id"),
-        "title",
-        "meta",
-        "urls",
-        F.col("source"),
-    )
-    new = updates.select(
+def _records(rows: DataFrame, fresh: bool, fetch_id: Column, source: Column) -> DataFrame:
+    """Rows in the form in which the index is stored."""
+    return rows.select(
         canonical_url(F.col("url")).alias("url"),
         "updated_at",
-        F.lit(1).alias("_fresh"),
-        "fetch_id",
+        F.lit(fresh).alias("fresh"),
+        fetch_id.cast("long").alias("fetch_id"),
         "title",
         "meta",
         "urls",
-        F.lit("snapshot").alias("source"),
+        source.alias("source"),
     )
-    both = old.unionByName(new)
-    won = both.groupBy("url").agg(
-        F.max(F.struct("updated_at", "_fresh", "fetch_id", "title", "meta", "urls", "source")).alias("_w")
+
+
+def existing_records(existing: DataFrame) -> DataFrame:
+    """Records of an index with (url, title, meta, urls, updated_at, source)."""
+    return _records(existing, False, F.lit(None), F.col("source"))
+
+
+def update_records(updates: DataFrame) -> DataFrame:
+    """Records of fresh extractions with (url, title, meta, urls, updated_at, fetch_id)."""
+    return _records(updates, True, F.col("fetch_id"), F.lit("snapshot"))
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """The winning record per compared URL: (url, title, meta, urls, updated_at, source).
+
+    Order: time, then an update over an existing record at the same time, then the larger fetch id
+    between updates. ``source`` says whether the index record ('index') or a fresh
+    extraction ('snapshot') won. Repeated records change nothing, and an older update never
+    replaces a newer record.
+    """
+    won = records.groupBy("url").agg(
+        F.max(F.struct("updated_at", "fresh", "fetch_id", "title", "meta", "urls", "source")).alias("_w")
     )
     return won.select("url", "_w.title", "_w.meta", "_w.urls", "_w.updated_at", "_w.source")
 
 
-class IndexTable:
-    """A stored page index that merges in place, one immutable version per merge."""
-
-    LOG_SCHEMA = "version int, path string"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _log(self):
-        try:
-            return self.spark.read.schema(self.LOG_SCHEMA).parquet(f"{self.path}/_versions").collect()
-        except AnalysisException:
-            return []
-
-    def current_version(self) -> int:
-        return max((r.version for r in self._log()), default=-1)
-
-    def read(self) -> DataFrame:
-        log = {r.version: r.path for r in self._log()}
-        if not log:
-            raise FileNotFoundError(f"no committed version of the index at {self.path}")
-        return self.spark.read.parquet(log[max(log)])
-
-    def _commit(self, df: DataFrame) -> None:
-        version = self.current_version() + 1
-        target = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        df.select(*STORED_COLUMNS).write.mode("errorifexists").parquet(target)
-        self.spark.createDataFrame([(version, target)], self.LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.path}/_versions")
-
-    def create(self, index: DataFrame) -> None:
-        """Store an index with (url, title, meta, urls, indexed_at) as version 0."""
-        self._commit(
-            index.select(
-                "url", "title", "meta", "urls",
-                F.col("indexed_at").alias("updated_at"),
-                F.lit("index").alias("source"),
-            )
-        )
+def merge(existing: DataFrame, updates: DataFrame) -> DataFrame:
+    """An index and fresh extractions as one index, the latest write winning per compared URL."""
+    return latest_records(existing_records(existing).unionByName(update_records(updates)))
+
+
+def store_index(index: DataFrame, path: str) -> None:
+    """Store an index with (url, title, meta, urls, indexed_at) in a new folder."""
+    rows = index.withColumnRenamed("indexed_at", "updated_at").withColumn("source", F.lit("index"))
+    existing_records(rows).write.parquet(path)
+
+
+def merge_into(path: str, updates: DataFrame) -> None:
+    """Merge fresh extractions into the stored index."""
+    update_records(updates).write.mode("append").parquet(path)
+
 
-    def merge(self, updates: DataFrame) -> None:
-        self._commit(merge(self.read(), updates))
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The stored index, one record per URL."""
+    return latest_records(spark.read.parquet(path))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentiscope.functions.html import article_texts
 from sentiscope.functions.urls import canonical_url, url_host
 from sentiscope.operators.pages import html_pages, review_texts
 from sentiscope.operators.ranking import rank_within
@@ -42,6 +43,34 @@ def review_history(captures: DataFrame) -> DataFrame:
     )
 
 
+def shown_texts(captures: DataFrame) -> DataFrame:
+    """(url, fetched_at, text, text_id) of each review in a stored version, and one row with null text per version."""
+    nothing = F.array(F.lit(None).cast("string"))
+    rows = html_pages(captures).select(
+        canonical_url(F.col("url")).alias("url"), "fetched_at", F.explode(F.concat(nothing, article_texts(F.col("html")))).alias("text")
+    )
+    rows = rows.withColumn("text", plain_text(F.col("text"))).filter(F.col("text").isNull() | (F.col("text") != ""))
+    return rows.withColumn("text_id", F.md5(F.encode("text", "UTF-8")))
+
+
+def daily_feedback(shown: DataFrame) -> DataFrame:
+    """(url, days): per page an array of (day, n_new, n_negative), empty if it has no new reviews.
+
+    ``shown`` has (url, text_id, seen_at, negative), with null ``text_id`` for the version itself. A review
+    is new if it was first seen after the page's earliest version; days are in UTC.
+    """
+    first = shown.groupBy("url", "text_id").agg(F.min("seen_at").alias("seen_at"), F.max("negative").alias("negative"))
+    versions = first.filter(F.col("text_id").isNull()).select("url", F.col("seen_at").alias("_start"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("seen_at") / 86_400_000_000).cast("int"))
+    per_day = (
+        first.join(versions, "url")
+        .groupBy("url", F.when(F.col("seen_at") > F.col("_start"), day).alias("day"))
+        .agg(F.count("text_id").alias("n_new"), F.count_if("negative").alias("n_negative"))
+    )
+    counts = F.when(F.col("day").isNotNull(), F.struct("day", "n_new", "n_negative"))
+    return per_day.groupBy("url").agg(F.array_sort(F.collect_list(counts)).alias("days"))
+
+
 def text_overlap(reviews: DataFrame, captures: DataFrame) -> DataFrame:
     """Reviews (source, item_id, text, product_url) whose whole text a stored page shows.
 

@@ -169,11 +169,10 @@ def build_page_index(spark: SparkSession, tables: str) -> DataFrame:
 
 def upsert_index(spark: SparkSession, tables: str) -> DataFrame:
     """Merge freshly extracted pages into a stored copy of the page index."""
-    run = new_run_dir(spark, "upsert_index")
-    stored = index_ops.IndexTable(spark, f"{run}/index")
-    stored.create(page_index(spark, tables))
-    stored.merge(index_ops.updates_from_snapshot(snapshot(spark, tables)))
-    return stored.read()
+    path = f"{new_run_dir(spark, 'upsert_index')}/index"
+    index_ops.store_index(page_index(spark, tables), path)
+    index_ops.merge_into(path, index_ops.updates_from_snapshot(snapshot(spark, tables)))
+    return index_ops.read_index(spark, path)
 
 
 def page_review_history(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sentiscope.operators.index import IndexTable, build_index, merge, updates_from_snapshot
+from sentiscope.operators.index import build_index, merge, merge_into, read_index, store_index, updates_from_snapshot
 from sentiscope.sources import files
 from tests.compare import rows_of_spark
 
@@ -42,16 +42,16 @@ def test_merge_rules(spark):
     assert rows_of_spark(once) == rows_of_spark(twice)
 
 
-def test_index_table_versions_and_rebuild_law(spark, data_dir):
+def test_repeated_merges_into_the_stored_index_change_nothing(spark, data_dir):
     snap = spark.read.parquet(f"{data_dir}/odd/page_snapshot.parquet")
     built = build_index(snap)
     assert built.count() == built.select("url").distinct().count()
-    table = IndexTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/index")
-    table.create(built)
-    table.merge(updates_from_snapshot(snap))
-    merged = table.read().select("url", "title", "meta", "urls", F.col("updated_at").alias("indexed_at"))
-    assert rows_of_spark(merged) == rows_of_spark(built)
-    assert table.current_version() == 1
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/index"
+    store_index(built, path)
+    for _ in range(2):
+        merge_into(path, updates_from_snapshot(snap))
+        merged = read_index(spark, path).select("url", "title", "meta", "urls", F.col("updated_at").alias("indexed_at"))
+        assert rows_of_spark(merged) == rows_of_spark(built)
 
 
 # Made-up review text for the test, with the characters CSV handling gets wrong.
