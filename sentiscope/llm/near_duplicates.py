@@ -1,15 +1,15 @@
 """Near-duplicate documents by a multi-index Hamming join of b-bit MinHash signatures.
 
 Two documents are linked when the Jaccard similarity of their sets of word shingles reaches a
-threshold. Every document gets a signature of 1024 MinHash slots, kept as 2 bits each. Two slots
-are equal with the similarity as probability, so linked documents differ in few bits.
+threshold. Every document gets a signature of 2048 MinHash slots, kept as 2 bits each. Two slots
+are equal with the similarity as probability, so linked documents differ in few slots.
 
 The first 40 slots, in 16 bits each, make the match keys: they are cut into 8 chunks of 5. By
 the pigeonhole principle, documents that differ in at most 15 of these slots have a chunk with
 at most one differing slot, so enumerating the five ways to leave one slot of a chunk out
 gives 40 keys of which such a pair shares at least one. (At a similarity of 0.8, a pair shares
 no key in about 2 of 100,000 cases, whatever its distance.) Pairs that share a key and whose
-signatures differ in few bits are confirmed on their full shingle sets.
+signatures differ in few slots are confirmed on their full shingle sets.
 
 Groups of copies stay cheap without leaving links out:
 
@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from sentiscope.llm.shingles import U64, mix, shingle_sets, slices
 from sentiscope.llm.stages import stored
 
-SLOTS, BITS = 1024, 2
+SLOTS, BITS = 2048, 2
 KEYED, CHUNK = 40, 5
 WORDS = SLOTS * BITS // 64
-#: Of the signature's 2048 bits. At the similarity of 0.8, 205 differ on average, and more than 267
-#: in one of 10,000 pairs.
-MAX_DISTANCE = 267
-#: The same for half of the slots.
-MAX_HALF_DISTANCE = 146
+#: Differing slots of the signature. At the similarity of 0.8, 307 of them differ in their 2 bits on
+#: average, and more than 377 in one of 100,000 pairs.
+MAX_DISTANCE = 377
+#: Differing bits in the first quarter of the signature: 102 on average, more than 157 in one of a million pairs.
+MAX_QUARTER_DISTANCE = 157
 
 _FACTORS = (mix(np.arange(1, SLOTS + 1, dtype=U64) * U64(0xA24BAED4963EE407)) | U64(1)).astype(np.uint32)
 
@@ -109,13 +109,19 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _alike(a: str, b: str):
-    """Whether two signatures differ in few bits: one for each differing slot on average.
+    """Whether two signatures differ in few slots.
 
-    The first half rules out most pairs, in an expression short enough to be compiled.
+    The first quarter rules out most pairs, in an expression short enough to be compiled.
     """
-    half = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(WORDS // 2)), F.lit(0))
-    bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return (half <= MAX_HALF_DISTANCE) & (F.aggregate(bits, F.lit(0), lambda total, n: total + n) <= MAX_DISTANCE)
+    quarter = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(WORDS // 4)), F.lit(0))
+    lower_bits = F.lit(0x5555555555555555)
+
+    def slots(x, y):
+        bits = x.bitwiseXOR(y)
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(lower_bits))
+
+    distance = F.aggregate(F.zip_with(a, b, slots), F.lit(0), lambda total, n: total + n)
+    return (quarter <= MAX_QUARTER_DISTANCE) & (distance <= MAX_DISTANCE)
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
