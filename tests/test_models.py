@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sentiscope.operators import models
+from sentiscope.operators.layout import per_core
 from sentiscope.operators.reviews import split_valid, train_test_split
 
 
@@ -85,3 +86,11 @@ def test_train_once_and_score_twice(spark, data_dir):
     new = spark.read.parquet(f"{tables}/new_reviews.parquet").filter("text is not null")
     assert first.count() == 4 * new.count()
     assert first.exceptAll(again).count() == 0
+
+
+def test_solver_passes_move_one_value_per_core_and_term(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000).repartition(20 * cores)
+    assert per_core(rows).rdd.getNumPartitions() == cores
+    assert per_core(rows, side_by_side=cores).rdd.getNumPartitions() == 1
+    assert per_core(rows).count() == 1000
