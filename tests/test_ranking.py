@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sentiscope.operators.ranking import rank_within, running_sum
+from sentiscope.operators.ranking import copy_index, rank_within, running_sum
 
 
 def _skewed(spark, n=5000):
@@ -43,8 +43,6 @@ def test_hot_group_is_split_across_partitions(spark):
 
 
 def test_copy_index_numbers_every_copy_once(spark):
-    from sentiscope.operators.ranking import copy_index
-
     hot = spark.range(3000).select(F.lit("hot").alias("g"))
     small = spark.range(500).select((F.col("id") % 50).cast("string").alias("g"))
     rows = hot.unionByName(small)
@@ -52,3 +50,11 @@ def test_copy_index_numbers_every_copy_once(spark):
     got = numbered.groupBy("g").agg(F.min("i").alias("lo"), F.max("i").alias("hi"), F.count_distinct("i").alias("k"), F.count(F.lit(1)).alias("n"))
     assert got.filter((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("k") != F.col("n"))).count() == 0
     assert got.filter(F.col("g") == "hot").first().n == 3000
+
+
+def test_rows_without_copies_stay_where_they_are(spark):
+    # made-up rows: the text is what would be costly to move
+    rows = spark.range(400).select((F.col("id") % 390).cast("string").alias("k"), F.lit("long text").alias("text"))
+    numbered = copy_index(rows, "k", "n")
+    assert numbered.groupBy("n").count().sort("n").collect() == [(1, 390), (2, 10)]
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
