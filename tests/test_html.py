@@ -5,8 +5,9 @@ from __future__ import annotations
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from sentiscope.functions.html import page_articles, parse_page
+from sentiscope.functions.html import article_texts, page_articles, parse_page, parsed_page
 from sentiscope.operators.pages import extract_pages, page_links, route_content_type
 
 HEAD = "<html><head>{}</head><body>{}</body></html>"
@@ -115,3 +116,12 @@ def test_route_and_links(spark):
     links = sorted((r.fetch_id, r.pos, r.dst) for r in page_links(df).collect())
     assert [x for x in links if x[0] == 1][1] == (1, 1, "/x")
     assert len([x for x in links if x[0] == 1]) == 6
+
+
+def test_long_pages_reach_a_worker_in_small_batches(spark):
+    # made-up page
+    pages = spark.createDataFrame([("<title>t</title><article>a</article>",), (None,)], "html string")
+    found = pages.select(parsed_page(F.col("html")).alias("page"), article_texts(F.col("html")).alias("texts"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    assert [(r.page and tuple(r.page), r.texts) for r in found.collect()] == [(("t", "", []), ["a"]), (None, None)]
