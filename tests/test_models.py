@@ -88,6 +88,18 @@ def test_train_once_and_score_twice(spark, data_dir):
     assert first.exceptAll(again).count() == 0
 
 
+def test_solvers_start_with_the_features_only_in_storage(spark, monkeypatch):
+    # made-up reviews
+    raw = spark.createDataFrame([(str(i), str(i % 2), f"word{i % 7} and word{i % 5}") for i in range(200)], "item_id string, label string, text string")
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    before, during = set(stored().keys()), []
+    fit = models.fit_model
+    monkeypatch.setattr(models, "fit_model", lambda *a: during.append(len(set(stored().keys()) - before)) or fit(*a))
+    models.compare_models(raw, ("naive_bayes",))
+    models.train_model(raw, "naive_bayes", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model")
+    assert during == [1, 1]
+
+
 def test_solver_passes_move_one_value_per_core_and_term(spark):
     cores = spark.sparkContext.defaultParallelism
     rows = spark.range(1000).repartition(20 * cores)
