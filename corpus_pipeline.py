@@ -16,7 +16,7 @@ from sentiscope.llm.line_dedup import drop_repeated_lines
 from sentiscope.llm.near_duplicates import near_duplicates
 from sentiscope.llm.packing import pack, token_pieces
 from sentiscope.llm.queries import tokenizer_file
-from sentiscope.llm.stages import stored
+from sentiscope.llm.stages import stored, without_ids
 from sentiscope.llm.tokens import read_definition
 from sentiscope.sources.tables import read_table
 
@@ -43,8 +43,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, near_duplicates(docs).where("not kept"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiscope.llm.shingles import U64, shingle_hashes, slices, word_hashes
+from sentiscope.llm.stages import without_ids
 
 SHINGLE, RADIUS = 5, 23
 #: All ways to change up to two bits of a block.
@@ -152,5 +153,4 @@ def _scan(docs: DataFrame, items: pa.Table, least: float) -> DataFrame:
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; rows without id are kept."""
-    found = find_benchmark_items(docs, items, least).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, find_benchmark_items(docs, items, least))

@@ -48,6 +48,18 @@ def looked_up(rows: DataFrame, table: DataFrame, key: str, most: int = 200_000)
     return found.unionByName(others)
 
 
+def without_ids(rows: DataFrame, ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is not in ``ids``; rows without id are kept.
+
+    The ids are stored first. At most ``most`` of them are broadcast, so texts stay where they are; with
+    more, the rows are joined by a shuffle.
+    """
+    ids = stored(ids.select("doc_id").distinct(), "left-out-ids")
+    if ids.count() <= most:
+        ids = F.broadcast(ids)
+    return rows.join(ids, "doc_id", "left_anti").select(*rows.columns)
+
+
 def sampled(rows: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows at most, each with the same chance: by a hash of ``doc_id``, if there is one.
 

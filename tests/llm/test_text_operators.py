@@ -12,7 +12,7 @@ from sentiscope.llm.language import fit_language_model, identify_languages
 from sentiscope.llm.line_dedup import PerfectHash, drop_repeated_lines
 from sentiscope.llm.main_text import extract_main_text, main_text
 from sentiscope.llm.quality import fit_quality_model, score_quality
-from sentiscope.llm.stages import sampled
+from sentiscope.llm.stages import sampled, without_ids
 from sentiscope.llm.toxicity import fit_toxicity_model, score_toxicity
 
 DOCS = "doc_id long, text string, score string"
@@ -174,3 +174,13 @@ def test_more_languages_than_a_byte_holds(spark):
     docs = spark.createDataFrame(rows, "lang string, text string")
     found = identify_languages(docs, fit_language_model(docs)).collect()
     assert [r.lang_pred for r in found] == [r.lang for r in found]
+
+
+def test_texts_stay_in_place_when_documents_are_left_out(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, None), (None, "d")], "doc_id long, text string")
+    ids = spark.createDataFrame([(2,), (2,), (None,)], "doc_id long")
+    for most in (1_000_000, 0):
+        assert {tuple(r) for r in without_ids(docs, ids, most).collect()} == {(1, "a"), (3, None), (None, "d")}
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    plan = without_benchmark_items(docs, items)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
